@@ -80,4 +80,7 @@ QUERIES: dict[str, Query] = {
     "write_report": jobs.write_report_job,
     "write_histogram": jobs.write_histogram_job,
     "cached_sql_view": jobs.cached_sql_view,
+    # CSV deliveries
+    "scan_csv_log": jobs.scan_csv_log,
+    "csv_header_validation": jobs.csv_header_validation,
 }

@@ -499,3 +499,33 @@ def cached_sql_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
     register(_log(spark, source_dir), "shop_log", cache=True)
     return spark.sql(DAILY_COUNTS_SQL.format(view="shop_log"))
+
+
+# ------------------------------------------------------------ CSV deliveries
+
+
+def _log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from storefront.sources.tables import LOG_LINES, read_table
+
+    use_utc(spark)
+    return read_table(spark, source_dir, LOG_LINES).select("file_name", "line_no", "line")
+
+
+def scan_csv_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the delivered CSV lines into the typed log and store it.
+
+    Broken lines go to a quarantine table beside the typed log; the stored
+    typed log is returned.
+    """
+    from storefront.sources.ingest import load_csv_lines
+
+    root = work_path(spark, "csv-log")
+    table = load_csv_lines(_log_lines(spark, source_dir), f"{root}/log", f"{root}/quarantine")
+    return table
+
+
+def csv_header_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file: header shape and counts of data and bad lines."""
+    from storefront.sources.csv_log import header_report
+
+    return header_report(_log_lines(spark, source_dir))
