@@ -83,4 +83,13 @@ QUERIES: dict[str, Query] = {
     # CSV deliveries
     "scan_csv_log": jobs.scan_csv_log,
     "csv_header_validation": jobs.csv_header_validation,
+    # report suites
+    "store_report_run": jobs.store_report_run,
+    "event_report_suite": jobs.event_report_suite,
+    "purchase_report_suite": jobs.purchase_report_suite,
+    # streaming
+    "streaming_event_counts_daily": jobs.streaming_event_counts_daily,
+    "streaming_turnover_daily": jobs.streaming_turnover_daily,
+    "streaming_user_spending_daily": jobs.streaming_user_spending_daily,
+    "streaming_purchase_counts_monthly": jobs.streaming_purchase_counts_monthly,
 }

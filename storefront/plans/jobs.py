@@ -529,3 +529,67 @@ def csv_header_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     from storefront.sources.csv_log import header_report
 
     return header_report(_log_lines(spark, source_dir))
+
+
+# ------------------------------------------------------------ report suites
+
+
+def _run(spark: SparkSession, source_dir: str, names=None) -> DataFrame:
+    from storefront.plans.runner import read_log, run_store_reports
+    from storefront.sources.tables import table_path
+
+    log = read_log(spark, [table_path(source_dir, SHOP_EVENTS)])
+    return run_store_reports(spark, log, work_path(spark, "reports"), only=names)
+
+
+def store_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch job: write all 37 reports and return their row counts."""
+    return _run(spark, source_dir)
+
+
+def event_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the 23 event reports and return their row counts."""
+    from storefront.plans.suites import event_report_names
+
+    return _run(spark, source_dir, event_report_names())
+
+
+def purchase_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the 13 purchase reports and the audit, returning their row counts."""
+    from storefront.plans.suites import purchase_report_names
+
+    return _run(spark, source_dir, purchase_report_names())
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _streamed(spark: SparkSession, source_dir: str, rollup_name: str) -> DataFrame:
+    """Run a streaming rollup over the log table read as a stream, to the end."""
+    from storefront.streaming import aggregates
+
+    use_utc(spark)
+    rollup = getattr(aggregates, rollup_name)
+    stream = aggregates.log_stream(spark, source_dir, f"{SHOP_EVENTS}.parquet")
+    root = work_path(spark, "stream", rollup.name)
+    return aggregates.run_available(spark, stream, rollup, f"{root}/sink", f"{root}/checkpoint")
+
+
+def streaming_event_counts_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily event counts maintained by a stream over the log."""
+    return _streamed(spark, source_dir, "EVENT_COUNTS_DAILY")
+
+
+def streaming_turnover_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily turnover maintained by a stream over the log."""
+    return _streamed(spark, source_dir, "TURNOVER_DAILY")
+
+
+def streaming_user_spending_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily spending per user maintained by a stream over the log."""
+    return _streamed(spark, source_dir, "USER_SPENDING_DAILY")
+
+
+def streaming_purchase_counts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly purchase counts per dimension value maintained by a stream."""
+    return _streamed(spark, source_dir, "PURCHASE_COUNTS_MONTHLY")

@@ -46,3 +46,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     name = "-".join(parts + (uuid.uuid4().hex[:12],))
     return f"{checkpoint_root(spark)}/storefront-work/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (HDFS, object store, local)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

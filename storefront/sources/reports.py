@@ -44,7 +44,8 @@ def read_report(
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", False).option("mode", "FAILFAST")
+        # Quoted fields may span lines; parts are small, so whole-file parsing is cheap.
+        reader = reader.option("header", False).option("mode", "FAILFAST").option("multiLine", True)
     return reader.load(path)
 
 
