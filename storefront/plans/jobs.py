@@ -593,3 +593,81 @@ def streaming_user_spending_daily(spark: SparkSession, source_dir: str) -> DataF
 def streaming_purchase_counts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly purchase counts per dimension value maintained by a stream."""
     return _streamed(spark, source_dir, "PURCHASE_COUNTS_MONTHLY")
+
+
+# ------------------------------------------------------------------ findings
+
+
+def _finding(df: DataFrame, finding: str, subject, period, value) -> DataFrame:
+    return df.select(
+        F.lit(finding).alias("finding"),
+        subject.cast("string").alias("subject"),
+        period.cast("date").alias("period"),
+        value.cast("double").alias("value"),
+    )
+
+
+def notebook_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The follow-up findings of the reports, one row per stated fact.
+
+    ``finding`` names the question, ``subject`` what it is about (a metric,
+    an event type, a user, a product), ``period`` the day or month it refers
+    to, ``value`` the number behind it:
+
+    * ``peak`` – the day or days each daily metric peaks;
+    * ``largest_surge`` / ``largest_drop`` – the biggest relative day-over-day
+      rise and fall of each daily metric;
+    * ``event_share`` – each event type's share of the four types;
+    * ``most_days_led_events`` / ``most_days_led_spending`` – the user or users
+      who led the daily boards most often;
+    * ``record_events`` / ``record_spending`` – the all-time daily records;
+    * ``busiest_user_per_minute`` – the highest one-day event rate per minute;
+    * ``always_top_product`` – products in the monthly top 50 of every month.
+    """
+    log = _log(spark, source_dir)
+    series = _day_series(log)
+    peak = insights.peaks(series)
+    change = insights.daily_change(series).where(F.col("change").isNotNull())
+    ext = change.groupBy("metric").agg(
+        F.max("change").alias("hi"), F.min("change").alias("lo")
+    )
+    surges = change.join(ext, "metric").where(F.col("change") == F.col("hi"))
+    drops = change.join(ext, "metric").where(
+        (F.col("change") == F.col("lo")) & (F.col("lo") < 0)
+    )
+    share = insights.event_mix(metrics.event_counts(log, "all"))
+    events, spend = _leader_boards(log)
+    parts = [
+        _finding(peak, "peak", F.col("metric"), F.col("date"), F.col("value")),
+        _finding(surges, "largest_surge", F.col("metric"), F.col("date"), F.col("change")),
+        _finding(drops, "largest_drop", F.col("metric"), F.col("date"), F.col("change")),
+        _finding(share, "event_share", F.col("event_type"), F.lit(None), F.col("share")),
+    ]
+    for board, name in ((events, "events"), (spend, "spending")):
+        wins = insights.win_counts(board)
+        most = insights.record_rows(wins, "wins")
+        parts.append(
+            _finding(most, f"most_days_led_{name}", F.col("user_id"), F.lit(None), F.col("wins"))
+        )
+        rec = insights.record_rows(board, "value")
+        parts.append(
+            _finding(rec, f"record_{name}", F.col("user_id"), F.col("date"), F.col("value"))
+        )
+    rate = insights.activity_rate(metrics.event_counts(log, "day", by=["user_id"]))
+    parts.append(
+        _finding(
+            insights.record_rows(rate, "events_per_minute"),
+            "busiest_user_per_minute",
+            F.col("user_id"),
+            F.lit(None),
+            F.col("events_per_minute"),
+        )
+    )
+    steady = insights.always_ranked(_ranked_monthly(log, "product_id"), "product_id")
+    parts.append(
+        _finding(steady, "always_top_product", F.col("product_id"), F.lit(None), F.col("months_ranked"))
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
