@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_bounded(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_bounded(
+    small: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    cached: list[DataFrame] | None = None,
+) -> DataFrame:
     """Mark ``small`` for broadcast only after checking its row count.
 
     The side is persisted so that the size check and the later join share one
-    computation.  Above ``max_rows`` it is returned unmarked, and Spark plans
-    a shuffle join (or adaptive execution re-plans at run time).
+    computation; pass a ``cached`` list to collect it for release later.
+    Above ``max_rows`` it is returned unmarked, and Spark plans a shuffle
+    join (or adaptive execution re-plans at run time).
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached is not None:
+        cached.append(small)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small

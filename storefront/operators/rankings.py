@@ -31,6 +31,7 @@ def period_leaders(
     metrics: Sequence[str],
     key: str = "user_id",
     max_periods: int = DEFAULT_BROADCAST_ROWS,
+    cached: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Keys holding each period's maximum of each metric.
 
@@ -44,7 +45,7 @@ def period_leaders(
     maxima = rollup.groupBy(F.col(period).alias("__period")).agg(
         *[F.max(m).alias(top[m]) for m in metrics]
     )
-    maxima = broadcast_if_bounded(maxima, max_periods)
+    maxima = broadcast_if_bounded(maxima, max_periods, cached)
     joined = rollup.join(maxima, rollup[period].eqNullSafe(maxima["__period"]))
     candidates = F.array(
         *[

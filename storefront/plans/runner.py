@@ -17,15 +17,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefront.plans.suites import (
     event_report_names,
+    event_rollup,
     event_suite,
     purchase_report_names,
     purchase_suite,
+    purchase_view,
 )
 from storefront.session import path_exists, use_utc
 from storefront.sources.reports import read_report, write_report
@@ -44,40 +48,58 @@ def report_state(spark: SparkSession, path: str) -> str:
     return "partial"
 
 
-def count_report(spark: SparkSession, path: str, schema) -> int:
-    """Rows stored in a written report folder."""
-    return read_report(spark, path, schema).count()
-
-
 def write_reports(
     spark: SparkSession,
     reports: dict[str, DataFrame],
     output_root: str,
     mode: str = "errorifexists",
-    parallelism: int = 4,
-) -> list[tuple[str, int]]:
-    """Write each report to ``<output_root>/<name>`` and count its rows.
+    parallelism: int = 8,
+) -> DataFrame:
+    """Write each report to ``<output_root>/<name>``, several at a time.
 
-    Returns ``(name, rows)`` in the order of ``reports``.
+    Returns a lazy ``(report, rows)`` table that counts the stored rows of
+    every report when it is read.
     """
+    states = check_outputs(spark, list(reports), output_root, mode)
+    root = output_root.rstrip("/")
+
+    def one(name: str) -> None:
+        if not (mode == "resume" and states[name] == "complete"):
+            target_mode = "errorifexists" if mode == "errorifexists" else "overwrite"
+            write_report(reports[name], f"{root}/{name}", mode=target_mode)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(one, list(reports)))
+    return stored_row_counts(spark, {n: reports[n].schema for n in reports}, root)
+
+
+def check_outputs(
+    spark: SparkSession, names: Sequence[str], output_root: str, mode: str
+) -> dict[str, str]:
+    """State of every report folder; fails up front if the mode forbids reuse."""
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; use one of {MODES}")
     root = output_root.rstrip("/")
-    paths = {name: f"{root}/{name}" for name in reports}
-    states = {name: report_state(spark, p) for name, p in paths.items()}
+    states = {name: report_state(spark, f"{root}/{name}") for name in names}
     if mode == "errorifexists":
         existing = [n for n, s in states.items() if s != "missing"]
         if existing:
             raise FileExistsError(f"reports already exist under {root}: {existing}")
+    return states
 
-    def one(name: str) -> tuple[str, int]:
-        df = reports[name]
-        if not (mode == "resume" and states[name] == "complete"):
-            write_report(df, paths[name], mode="overwrite" if mode != "errorifexists" else mode)
-        return name, count_report(spark, paths[name], df.schema)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, list(reports)))
+def stored_row_counts(spark: SparkSession, schemas: dict, output_root: str) -> DataFrame:
+    """``(report, rows)`` counted from the stored report folders.
+
+    One lazy union: the counts of all reports run as one action.
+    """
+    parts = [
+        read_report(spark, f"{output_root}/{name}", schema).agg(
+            F.count(F.lit(1)).alias("rows")
+        ).select(F.lit(name).alias("report"), F.col("rows"))
+        for name, schema in schemas.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_log(spark: SparkSession, paths: Sequence[str] | str, fmt: str = "parquet") -> DataFrame:
@@ -118,29 +140,48 @@ def run_store_reports(
     output_root: str,
     mode: str = "errorifexists",
     only: Sequence[str] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Build and write every event and purchase report of ``log``.
 
-    ``only`` restricts the run to some report names.  Returns one row per
-    report, ``(report, rows)``, in catalogue order.
+    The two shared rollups (user-by-day counts, the purchase rows) are
+    persisted and filled first; the suites, which run small size checks while
+    they are built, then read them from the cache.  ``only`` restricts the
+    run to some report names.  Returns ``(report, rows)`` per report, in
+    catalogue order, counted from the stored reports.
     """
     use_utc(spark)
-    events = event_suite(log)
-    buys = purchase_suite(log)
-    reports = {**events.reports, **buys.reports}
     wanted = [n for n in event_report_names() + purchase_report_names() if only is None or n in only]
-    shared = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in events.shared + buys.shared]
+    check_outputs(spark, wanted, output_root, mode)
+    need_events = any(n in event_report_names() for n in wanted)
+    need_buys = any(n in purchase_report_names() for n in wanted)
+    cached: list[DataFrame] = []
     try:
-        for df in shared:
-            df.count()  # fill the cache once, before reports read it concurrently
-        written = write_reports(
+        reports: dict[str, DataFrame] = {}
+        rollups = []
+        if need_events:
+            rollups.append(("events", event_rollup(log).persist(StorageLevel.MEMORY_AND_DISK)))
+        if need_buys:
+            rollups.append(("purchases", purchase_view(log).persist(StorageLevel.MEMORY_AND_DISK)))
+        cached += [df for _, df in rollups]
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda df: df.count(), [df for _, df in rollups]))
+        def build(item):
+            kind, rollup = item
+            return event_suite(log, rollup) if kind == "events" else purchase_suite(log, rollup)
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            suites = list(pool.map(build, rollups))
+        for suite in suites:
+            cached += suite.cached
+            reports.update(suite.reports)
+        counts = write_reports(
             spark, {n: reports[n] for n in wanted}, output_root, mode, parallelism
         )
     finally:
-        for df in shared:
+        for df in cached:
             df.unpersist()
-    return spark.createDataFrame(written, "report string, rows bigint")
+    return counts
 
 
 def run_suite(
@@ -149,7 +190,7 @@ def run_suite(
     output_root: str,
     names: Sequence[str],
     mode: str = "errorifexists",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Write one suite's reports (``names``) and return ``(report, rows)``."""
     return run_store_reports(spark, log, output_root, mode, only=names, parallelism=parallelism)

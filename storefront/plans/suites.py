@@ -47,10 +47,10 @@ METRIC_LABELS = [(metric_name(t), TYPE_LABELS[t]) for t in EVENT_TYPES] + [
 
 @dataclass
 class Suite:
-    """Reports of a suite plus the shared rollups worth persisting."""
+    """Reports of a suite plus the small tables it cached, to release later."""
 
     reports: dict[str, DataFrame]
-    shared: list[DataFrame] = field(default_factory=list)
+    cached: list[DataFrame] = field(default_factory=list)
 
 
 def event_report_names() -> list[str]:
@@ -75,10 +75,20 @@ def purchase_report_names() -> list[str]:
     return names + ["nullCounts"]
 
 
+def event_rollup(log: DataFrame) -> DataFrame:
+    """The event suite's shared rollup: the five counts per user and day."""
+    return metrics.event_counts(log, "day", by=["user_id"])
+
+
 def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
-    """The 23 event reports from the user-by-day count rollup of ``log``."""
+    """The 23 event reports from the user-by-day count rollup of ``log``.
+
+    Building the suite runs the small size checks of the leaderboards, so
+    ``user_day`` should already be persisted when it is passed in.
+    """
     if user_day is None:
-        user_day = metrics.event_counts(log, "day", by=["user_id"])
+        user_day = event_rollup(log)
+    cached: list[DataFrame] = []
     daily = metrics.roll_up_counts(user_day, "day")
     monthly = metrics.roll_up_counts(daily, "month")
     total = metrics.roll_up_counts(monthly, "all")
@@ -92,8 +102,8 @@ def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
     }
     values = daily.unpivot(["date"], list(COUNT_METRICS), "metric", "value")
     hist = histograms.count_histogram(values)
-    day_leaders = rankings.period_leaders(user_day, "date", COUNT_METRICS)
-    month_leaders = rankings.period_leaders(user_month, "month", COUNT_METRICS)
+    day_leaders = rankings.period_leaders(user_day, "date", COUNT_METRICS, cached=cached)
+    month_leaders = rankings.period_leaders(user_month, "month", COUNT_METRICS, cached=cached)
     top_users = rankings.most_active(user_total, COUNT_METRICS, TOP_USERS)
     for metric, label in METRIC_LABELS:
         reports[f"total{label}sHist"] = hist.where(F.col("metric") == metric).select(
@@ -113,7 +123,7 @@ def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
             .orderBy("position")
             .select(F.col("value").alias(metric), "user_id")
         )
-    return Suite(reports, [user_day])
+    return Suite(reports, cached)
 
 
 def purchase_view(log: DataFrame) -> DataFrame:
@@ -124,9 +134,13 @@ def purchase_view(log: DataFrame) -> DataFrame:
 
 
 def purchase_suite(log: DataFrame, bought: DataFrame | None = None) -> Suite:
-    """The 13 purchase reports and the missing-attribute audit."""
+    """The 13 purchase reports and the missing-attribute audit.
+
+    ``bought`` is the (persisted) :func:`purchase_view` of ``log``.
+    """
     if bought is None:
         bought = purchase_view(log)
+    cached: list[DataFrame] = []
     user_day = bought.groupBy("user_id", "date").agg(F.sum("price").alias("spending"))
     user_day = user_day.withColumn("month", F.date_format("date", "yyyy-MM"))
     daily = user_day.groupBy("date").agg(F.sum("spending").alias("turnover"))
@@ -149,10 +163,10 @@ def purchase_suite(log: DataFrame, bought: DataFrame | None = None) -> Suite:
     )
     day_spend = user_day.select("user_id", "spending", "date")
     reports["topUserSpendingPerDayResult"] = rankings.period_leaders(
-        day_spend, "date", ["spending"]
+        day_spend, "date", ["spending"], cached=cached
     ).select("user_id", F.col("value").alias("spending"), "date")
     reports["topUserSpendingPerMonthResult"] = rankings.period_leaders(
-        user_month, "month", ["spending"]
+        user_month, "month", ["spending"], cached=cached
     ).select("user_id", F.col("value").alias("spending"), "month")
     reports["topUserSpendingResult"] = (
         rankings.top_spenders(user_total, TOP_USERS).orderBy("position").select("spending", "user_id")
@@ -168,4 +182,4 @@ def purchase_suite(log: DataFrame, bought: DataFrame | None = None) -> Suite:
             rankings.top_values(overall, d, POPULAR_K[d]).orderBy("position").select("purchase_count", d)
         )
     reports["nullCounts"] = metrics.null_counts(log)
-    return Suite(reports, [bought, user_day])
+    return Suite(reports, cached)
