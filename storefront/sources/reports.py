@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from storefront.functions.time import month_start
 
 HISTOGRAM_COLUMNS = ("bin", "lower", "upper", "count")
+# Stands for a quoted empty field while a report is parsed.
+EMPTY_MARK = "\u0001"
 
 
 def write_report(
@@ -43,10 +45,26 @@ def read_report(
     Malformed content fails the job (``FAILFAST``) rather than vanishing.
     """
     reader = spark.read.schema(schema).format(fmt)
-    if fmt == "csv":
-        # Quoted fields may span lines; parts are small, so whole-file parsing is cheap.
-        reader = reader.option("header", False).option("mode", "FAILFAST").option("multiLine", True)
-    return reader.load(path)
+    if fmt != "csv":
+        return reader.load(path)
+    # Quoted fields may span lines; parts are small, so whole-file parsing is
+    # cheap.  A quoted empty field is an empty string and a bare empty field
+    # is NULL; the marker keeps the two apart while parsing.
+    df = (
+        reader.option("header", False)
+        .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("emptyValue", EMPTY_MARK)
+        .load(path)
+    )
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def histogram_schema(edge_type: str = "double") -> T.StructType:
