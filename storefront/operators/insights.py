@@ -217,3 +217,59 @@ def user_overview(log: DataFrame) -> DataFrame:
         F.sum("spending").cast(SERIES_VALUE_TYPE).alias("spending"),
         F.count("date").alias("active_days"),
     ).select("user_id", *COUNT_METRICS, "spending", "active_days")
+
+
+def session_funnel(log: DataFrame, grain: str = "day") -> DataFrame:
+    """Per period, how many shopping sessions reached each step.
+
+    A session (non-NULL ``user_session``) counts in every period where it has
+    events.  ``viewed``, ``carted`` and ``purchased`` count the sessions with
+    at least one exact ``view``, ``cart`` or ``purchase`` in the period;
+    ``view_to_cart = carted / viewed`` and ``cart_to_purchase = purchased /
+    carted`` (NULL when the base is 0).  Two aggregations: session by period,
+    then period.
+    """
+    keys = period_columns(grain)
+    per_session = (
+        log.where(F.col("user_session").isNotNull())
+        .groupBy(*keys, "user_session")
+        .agg(
+            F.max(F.col("event_type") == F.lit("view")).alias("v"),
+            F.max(F.col("event_type") == F.lit("cart")).alias("c"),
+            F.max(F.col("event_type") == F.lit("purchase")).alias("p"),
+        )
+    )
+    counts = per_session.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.coalesce("v", F.lit(False))).alias("viewed"),
+        F.count_if(F.coalesce("c", F.lit(False))).alias("carted"),
+        F.count_if(F.coalesce("p", F.lit(False))).alias("purchased"),
+    )
+    return counts.select(
+        *keys,
+        "sessions",
+        "viewed",
+        "carted",
+        "purchased",
+        F.try_divide(F.col("carted").cast("double"), F.col("viewed").cast("double")).alias("view_to_cart"),
+        F.try_divide(F.col("purchased").cast("double"), F.col("carted").cast("double")).alias(
+            "cart_to_purchase"
+        ),
+    )
+
+
+def turnover_ranking(log: DataFrame, dim: str, grain: str = "month") -> DataFrame:
+    """Turnover per non-NULL ``dim`` value and period, ranked within the period.
+
+    ``rank`` is 1 + the number of values of the period with a strictly higher
+    turnover (ties share a rank); NULL turnover ranks last.  Every value is
+    returned.
+    """
+    keys = period_columns(grain)
+    money = (
+        log.where((F.col("event_type") == F.lit("purchase")) & F.col(dim).isNotNull())
+        .groupBy(*keys, dim)
+        .agg(F.sum("price").alias("turnover"))
+    )
+    w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("turnover"))
+    return money.select(*keys, dim, "turnover", F.rank().over(w).alias("rank"))

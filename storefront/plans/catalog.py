@@ -71,6 +71,8 @@ QUERIES: dict[str, Query] = {
     "daily_overview": jobs.daily_overview,
     "monthly_overview": jobs.monthly_overview,
     "user_overview": jobs.user_overview,
+    "session_funnel_daily": jobs.session_funnel_daily,
+    "brand_turnover_monthly": jobs.brand_turnover_monthly,
     "notebook_findings": jobs.notebook_findings,
     # histograms
     "count_histogram_edges": jobs.count_histogram_edges,

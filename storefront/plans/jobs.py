@@ -671,3 +671,16 @@ def notebook_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ more analyses
+
+
+def session_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, sessions that viewed, carted and purchased, with step rates."""
+    return insights.session_funnel(_log(spark, source_dir), "day")
+
+
+def brand_turnover_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turnover per brand and month, ranked within each month."""
+    return insights.turnover_ranking(_log(spark, source_dir), "brand", "month")
