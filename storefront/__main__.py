@@ -55,7 +55,9 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
     from storefront.plans.runner import read_log, run_store_reports
+    from storefront.session import input_bytes, tune_for_input
 
+    tune_for_input(spark, input_bytes(spark, args.paths))
     log = read_log(spark, args.paths, args.format)
     run_store_reports(spark, log, args.output_root, mode=args.mode).show(50, truncate=False)
     return 0

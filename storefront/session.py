@@ -54,3 +54,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+# Target size of one shuffle or scan partition: large enough to amortise task
+# start-up, small enough to aggregate in executor memory without spilling.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size of the files under ``paths`` (file system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in [paths] if isinstance(paths, str) else paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        total += int(hpath.getFileSystem(conf).getContentSummary(hpath).getLength())
+    return total
+
+
+def tune_for_input(spark: SparkSession, total_bytes: int) -> dict[str, str]:
+    """Size scans and shuffles for an input of ``total_bytes``.
+
+    Scan splits and the shuffle partition target are set to
+    :data:`PARTITION_BYTES`; the initial number of shuffle partitions is the
+    input size over that target (adaptive execution then merges small
+    partitions and splits skewed ones).  Returns the settings applied.
+    """
+    partitions = max(200, -(-total_bytes // PARTITION_BYTES))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
