@@ -175,6 +175,9 @@ def run_store_reports(
         for suite in suites:
             cached += suite.cached
             reports.update(suite.reports)
+        fill = [df for suite in suites for df in suite.fill]
+        with ThreadPoolExecutor(max_workers=max(1, len(fill))) as pool:
+            list(pool.map(lambda df: df.count(), fill))
         counts = write_reports(
             spark, {n: reports[n] for n in wanted}, output_root, mode, parallelism
         )

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +48,12 @@ METRIC_LABELS = [(metric_name(t), TYPE_LABELS[t]) for t in EVENT_TYPES] + [
 
 @dataclass
 class Suite:
-    """Reports of a suite plus the small tables it cached, to release later."""
+    """Reports of a suite, the tables it cached (to release later) and the
+    cached tables worth filling before the reports are written."""
 
     reports: dict[str, DataFrame]
     cached: list[DataFrame] = field(default_factory=list)
+    fill: list[DataFrame] = field(default_factory=list)
 
 
 def event_report_names() -> list[str]:
@@ -105,6 +108,10 @@ def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
     day_leaders = rankings.period_leaders(user_day, "date", COUNT_METRICS, cached=cached)
     month_leaders = rankings.period_leaders(user_month, "month", COUNT_METRICS, cached=cached)
     top_users = rankings.most_active(user_total, COUNT_METRICS, TOP_USERS)
+    # Each of these feeds five reports (one per metric): compute it once.
+    groups = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (hist, day_leaders, month_leaders, top_users)]
+    cached += groups
+    hist, day_leaders, month_leaders, top_users = groups
     for metric, label in METRIC_LABELS:
         reports[f"total{label}sHist"] = hist.where(F.col("metric") == metric).select(
             "bin", "lower", "upper", "count"
@@ -123,7 +130,7 @@ def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
             .orderBy("position")
             .select(F.col("value").alias(metric), "user_id")
         )
-    return Suite(reports, cached)
+    return Suite(reports, cached, groups)
 
 
 def purchase_view(log: DataFrame) -> DataFrame:
