@@ -44,6 +44,20 @@ def metric_series(report: DataFrame, grain: str, metrics: Sequence[str]) -> Data
     )
 
 
+def first_periods(series: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` periods of each (grain, metric) series, in time order.
+
+    A preview of a long series; ``row_number() <= n`` per series lets Spark
+    keep only each task's first rows before the shuffle.
+    """
+    w = Window.partitionBy("grain", "metric").orderBy("period_start")
+    return (
+        series.withColumn("__n", F.row_number().over(w))
+        .where(F.col("__n") <= F.lit(n))
+        .drop("__n")
+    )
+
+
 def event_mix(totals: DataFrame, types: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Each event type's share of the four types' combined count.
 

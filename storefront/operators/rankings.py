@@ -32,6 +32,7 @@ def period_leaders(
     key: str = "user_id",
     max_periods: int = DEFAULT_BROADCAST_ROWS,
     cached: list[DataFrame] | None = None,
+    positive_only: bool = False,
 ) -> DataFrame:
     """Keys holding each period's maximum of each metric.
 
@@ -39,7 +40,8 @@ def period_leaders(
     result has ``metric, key, value, period``: for every metric and period
     (NULL is a period too), each key whose value equals the period maximum.
     NULL values rank below every number; if all values of a period are NULL,
-    every key of the period is returned with NULL.
+    every key of the period is returned with NULL.  A maximum of 0 makes
+    every key of the period a leader; ``positive_only`` drops such rows.
     """
     top = {m: f"__top_{i}" for i, m in enumerate(metrics)}
     maxima = rollup.groupBy(F.col(period).alias("__period")).agg(
@@ -55,7 +57,10 @@ def period_leaders(
             for m in metrics
         ]
     )
-    hits = F.filter(candidates, lambda s: s["value"].eqNullSafe(s["top"]))
+    if positive_only:
+        hits = F.filter(candidates, lambda s: s["value"].eqNullSafe(s["top"]) & (s["value"] > 0))
+    else:
+        hits = F.filter(candidates, lambda s: s["value"].eqNullSafe(s["top"]))
     return joined.select(F.explode(hits).alias("__hit"), key, period).select(
         F.col("__hit.metric").alias("metric"),
         F.col(key),

@@ -448,9 +448,8 @@ def count_histogram_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 def _stored_histograms(spark: SparkSession, hist: DataFrame, edge_type: str) -> DataFrame:
     """Write each metric's histogram as its own table of bins and read them back."""
     root = work_path(spark, "histograms")
-    reports.write_report(hist.select("metric", *reports.HISTOGRAM_COLUMNS), root)
-    schema = f"metric string, bin int, lower {edge_type}, upper {edge_type}, count bigint"
-    return reports.read_report(spark, root, schema)
+    reports.write_histograms(hist, root)
+    return reports.read_histograms(spark, root, edge_type)
 
 
 def daily_event_histogram(spark: SparkSession, source_dir: str) -> DataFrame:

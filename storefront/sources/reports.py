@@ -89,6 +89,29 @@ def read_histogram(spark: SparkSession, path: str, edge_type: str = "double") ->
     return read_report(spark, path, histogram_schema(edge_type)).orderBy("bin")
 
 
+def write_histograms(hist: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Store several histograms at once, one folder of bins per ``metric``.
+
+    One job writes ``<path>/metric=<name>/`` for every metric.
+    """
+    (
+        hist.select("metric", *HISTOGRAM_COLUMNS)
+        .write.mode(mode)
+        .partitionBy("metric")
+        .option("header", False)
+        .option("nullValue", "")
+        .csv(path)
+    )
+
+
+def read_histograms(spark: SparkSession, path: str, edge_type: str = "double") -> DataFrame:
+    """Load histograms stored by :func:`write_histograms`, with their metric."""
+    stored = read_report(
+        spark, path, histogram_schema(edge_type).add("metric", T.StringType())
+    )
+    return stored.select("metric", *HISTOGRAM_COLUMNS)
+
+
 def typed_report(report: DataFrame, grain: str, metrics) -> DataFrame:
     """Cast a count report read as text back to numbers and dates.
 

@@ -226,3 +226,19 @@ def test_spending_sums_to_turnover(spark, sf_dir):
     per_user = metrics.spending(log, "day").agg(F.sum("spending")).collect()[0][0]
     total = metrics.turnover(log, "all").collect()[0][0]
     assert per_user == total
+
+
+def test_positive_only_drops_zero_leaders(edge):
+    rollup = metrics.event_counts(edge, "day", by=["user_id"])
+    leaders = rankings.period_leaders(rollup, "date", ["num_remove_from_carts"], positive_only=True)
+    assert leaders.count() == 0
+
+
+def test_series_preview_keeps_first_periods(spark, sf_dir):
+    from storefront.plans.catalog import QUERIES
+
+    series = QUERIES["metric_series"](spark, sf_dir)
+    head = insights.first_periods(series, 3).where("grain = 'day' AND metric = 'num_views'")
+    dates = [r["period_start"] for r in head.orderBy("period_start").collect()]
+    first = [r["period_start"] for r in series.where("grain = 'day' AND metric = 'num_views'").orderBy("period_start").limit(3).collect()]
+    assert dates == first

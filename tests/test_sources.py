@@ -122,3 +122,13 @@ def test_histogram_round_trip(spark):
         (0, 0.0, 1.5, 3),
         (1, 1.5, 3.0, 0),
     ]
+
+
+def test_batch_job_reads_csv_deliveries(spark, delivery):
+    from storefront.plans.runner import read_log
+
+    log = read_log(
+        spark, [f"{delivery}/part-000/2019-Oct.csv", f"{delivery}/part-000/2020-Feb.csv.gz"], "csv"
+    )
+    assert log.count() == 4
+    assert {r["month"] for r in log.select("month").collect()} == {"2019-10", "2020-02"}
