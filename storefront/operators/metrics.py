@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.events import count_aggregates, is_type, sum_aggregates
+from storefront.functions.events import count_aggregates, sum_aggregates
 from storefront.schema import COUNT_METRICS, DIMENSIONS, PERIOD_COLUMN
 
 

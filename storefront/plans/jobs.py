@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from storefront.functions.events import type_flags
 from storefront.functions.time import day_key, month_key, parse_event_time
 from storefront.operators import histograms, insights, metrics, rankings
-from storefront.schema import COUNT_METRICS, LOG_COLUMNS
-from storefront.session import use_utc, work_path
+from storefront.schema import COUNT_METRICS
+from storefront.session import checkpoint_root, use_utc, work_path
 from storefront.sources import reports
 from storefront.sources.tables import (
     LATE_EVENTS,
@@ -244,15 +244,27 @@ def product_rank_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------- leaderboards
 
 
+def _stored_rollup(rollup: DataFrame) -> DataFrame:
+    """The rollup written once to the shared checkpoint folder.
+
+    Leaderboards read their rollup twice (per-period maxima, then the rows
+    at the maximum); reading a stored rollup twice is far cheaper than
+    scanning the log twice, and it cuts the lineage, so a lost executor costs
+    a re-read of stored files rather than a re-scan.
+    """
+    checkpoint_root(rollup.sparkSession)
+    return rollup.checkpoint(eager=True)
+
+
 def _activity_leaders(log: DataFrame, grain: str) -> DataFrame:
     period = "date" if grain == "day" else "month"
-    rollup = metrics.event_counts(log, grain, by=["user_id"])
+    rollup = _stored_rollup(metrics.event_counts(log, grain, by=["user_id"]))
     return rankings.period_leaders(rollup, period, COUNT_METRICS)
 
 
 def _spending_leaders(log: DataFrame, grain: str) -> DataFrame:
     period = "date" if grain == "day" else "month"
-    rollup = metrics.spending(log, grain)
+    rollup = _stored_rollup(metrics.spending(log, grain))
     return rankings.period_leaders(rollup, period, ["spending"]).select(
         "user_id", F.col("value").alias("spending"), period
     )

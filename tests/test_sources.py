@@ -8,7 +8,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from storefront.sources import reports
 from storefront.sources.csv_log import header_report, parse_lines
