@@ -50,9 +50,12 @@ def sum_aggregates(metrics=COUNT_METRICS) -> list[Column]:
 
 
 def price_decimal(column: str = "price", scale: int = 2) -> Column:
-    """Money as a fixed-point decimal so sums are exact and order independent."""
+    """Money as a fixed-point decimal so sums are exact and order independent.
+
+    A value that does not fit becomes NULL instead of failing the job.
+    """
     target = PRICE_TYPE if scale == 2 else f"decimal(18,{scale})"
-    return F.col(column).cast(target)
+    return F.col(column).try_cast(target)
 
 
 def purchase_price(column: str = "price") -> Column:
