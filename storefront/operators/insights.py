@@ -287,3 +287,35 @@ def turnover_ranking(log: DataFrame, dim: str, grain: str = "month") -> DataFram
     )
     w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("turnover"))
     return money.select(*keys, dim, "turnover", F.rank().over(w).alias("rank"))
+
+
+def delivery_comparison(first: DataFrame, late: DataFrame, grain: str = "day") -> DataFrame:
+    """Per period, what a late delivery adds to the first one.
+
+    Typed events (``num_events``) and turnover of each delivery and the late
+    delivery's share of the combined events (NULL when there are none).  The
+    two deliveries are tagged and aggregated together in one pass; nothing is
+    joined or deduplicated.
+    """
+    keys = period_columns(grain)
+    tagged = first.withColumn("__late", F.lit(False)).unionByName(
+        late.withColumn("__late", F.lit(True)), allowMissingColumns=True
+    )
+    typed = F.col("event_type").isNotNull()
+    out = tagged.groupBy(*keys).agg(
+        F.count_if(~F.col("__late") & typed).alias("first_events"),
+        F.count_if(F.col("__late") & typed).alias("late_events"),
+        F.sum(F.when(~F.col("__late"), purchase_price())).alias("first_turnover"),
+        F.sum(F.when(F.col("__late"), purchase_price())).alias("late_turnover"),
+    )
+    return out.select(
+        *keys,
+        "first_events",
+        "late_events",
+        "first_turnover",
+        "late_turnover",
+        F.try_divide(
+            F.col("late_events").cast("double"),
+            (F.col("first_events") + F.col("late_events")).cast("double"),
+        ).alias("late_share"),
+    )

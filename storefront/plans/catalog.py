@@ -73,6 +73,7 @@ QUERIES: dict[str, Query] = {
     "user_overview": jobs.user_overview,
     "session_funnel_daily": jobs.session_funnel_daily,
     "brand_turnover_monthly": jobs.brand_turnover_monthly,
+    "late_delivery_impact_daily": jobs.late_delivery_impact_daily,
     "notebook_findings": jobs.notebook_findings,
     # histograms
     "count_histogram_edges": jobs.count_histogram_edges,

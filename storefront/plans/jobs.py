@@ -695,3 +695,13 @@ def session_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def brand_turnover_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turnover per brand and month, ranked within each month."""
     return insights.turnover_ranking(_log(spark, source_dir), "brand", "month")
+
+
+def late_delivery_impact_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, events and turnover of the first and the late delivery."""
+    from storefront.sources.tables import event_log
+
+    use_utc(spark)
+    first = event_log(raw_log(spark, source_dir, SHOP_EVENTS))
+    late = event_log(raw_log(spark, source_dir, LATE_EVENTS))
+    return insights.delivery_comparison(first, late, "day")
