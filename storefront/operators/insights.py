@@ -111,11 +111,13 @@ def peaks(series: DataFrame, period: str = "date") -> DataFrame:
     """For each metric, every period whose value equals the metric's maximum.
 
     ``series`` has ``metric``, ``period`` and ``value``; NULL values never
-    peak, and a metric whose values are all NULL has no row.
+    peak, and a metric whose values are all NULL has no row.  The maximum is
+    a window per metric; a window partition holds one row per period of the
+    calendar span, so it stays small however large the log is.
     """
-    best = series.groupBy("metric").agg(F.max("value").alias("__best"))
+    w = Window.partitionBy("metric")
     return (
-        series.join(best, "metric")
+        series.withColumn("__best", F.max("value").over(w))
         .where(F.col("value") == F.col("__best"))
         .select("metric", period, "value")
     )
@@ -127,20 +129,19 @@ def daily_change(series: DataFrame) -> DataFrame:
     ``series`` has ``metric, date, value``.  ``prev_value`` is the value on
     ``date - 1`` (NULL when that day has no row); ``change`` is
     ``(value - prev_value) / prev_value``, NULL when either is NULL or the
-    previous value is 0.  An equi-join on ``(metric, date)`` with the series
-    shifted by one day, so no single task holds a whole metric.
+    previous value is 0.  A ``lag`` over a window per metric ordered by date,
+    kept only when the previous row is exactly the day before; a window
+    partition holds one row per day of the calendar span.
     """
-    prev = series.select(
-        "metric",
-        F.date_add("date", 1).alias("date"),
-        F.col("value").alias("prev_value"),
-    )
-    joined = series.join(prev, ["metric", "date"], "left")
+    w = Window.partitionBy("metric").orderBy("date")
+    prev_date = F.lag("date").over(w)
+    prev = F.when(prev_date == F.date_sub(F.col("date"), 1), F.lag("value").over(w))
+    with_prev = series.select("metric", "date", "value", prev.alias("prev_value"))
     change = F.when(
         F.col("prev_value").isNotNull() & (F.col("prev_value") != 0) & F.col("value").isNotNull(),
         (F.col("value") - F.col("prev_value")).cast("double") / F.col("prev_value").cast("double"),
     )
-    return joined.select("metric", "date", "value", "prev_value", change.alias("change"))
+    return with_prev.select("metric", "date", "value", "prev_value", change.alias("change"))
 
 
 def activity_rate(user_day_counts: DataFrame) -> DataFrame:
@@ -159,13 +160,18 @@ def activity_rate(user_day_counts: DataFrame) -> DataFrame:
 def always_ranked(ranked: DataFrame, key: str, period: str = "month") -> DataFrame:
     """Keys present in the ranked list of every (non-NULL) period.
 
-    An N-way intersection done as one aggregation: per key, the number of
-    distinct periods it is ranked in must equal the number of periods.  The
-    period count is a one-row aggregate.  Columns ``key, months_ranked``.
+    An N-way intersection done as one aggregation with two grouping sets:
+    per key, the number of distinct periods it is ranked in, and over all
+    rows, the number of periods.  Keys whose count equals the period count
+    are returned (the period count is one row, broadcast to an equi-join).
+    Columns ``key, months_ranked``.
     """
-    known = ranked.where(F.col(period).isNotNull())
-    periods = known.agg(F.count_distinct(period).alias("__periods"))
-    per_key = known.groupBy(key).agg(F.count_distinct(period).alias("months_ranked"))
+    known = ranked.where(F.col(period).isNotNull()).select(key, period)
+    counted = known.groupingSets([[key], []], key).agg(
+        F.count_distinct(period).alias("months_ranked"), F.grouping_id().alias("__gid")
+    )
+    per_key = counted.where(F.col("__gid") == 0)
+    periods = counted.where(F.col("__gid") == 1).select(F.col("months_ranked").alias("__periods"))
     return per_key.join(
         F.broadcast(periods), F.col("months_ranked") == F.col("__periods")
     ).select(key, F.col("months_ranked").cast("bigint").alias("months_ranked"))

@@ -10,11 +10,13 @@ stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefront.functions.events import type_flags
-from storefront.functions.time import day_key, month_key, parse_event_time
+from storefront.functions.events import count_aggregates, purchase_price, type_flags
+from storefront.functions.time import day_key, month_key, month_start, parse_event_time
 from storefront.operators import histograms, insights, metrics, rankings
 from storefront.schema import COUNT_METRICS
 from storefront.session import checkpoint_root, use_utc, work_path
@@ -230,8 +232,12 @@ def top_categories_overall(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def always_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products in the monthly top 50 of every month: ``product_id, months_ranked``."""
-    ranked = _ranked_monthly(_log(spark, source_dir), "product_id")
+    """Products in the monthly top 50 of every month: ``product_id, months_ranked``.
+
+    The ranked list (at most the top 50 and ties per month) is stored once
+    and read twice, instead of ranking the log twice.
+    """
+    ranked = _stored_rollup(_ranked_monthly(_log(spark, source_dir), "product_id"))
     return insights.always_ranked(ranked, "product_id")
 
 
@@ -320,19 +326,34 @@ def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------- follow-ups
 
 
-def _leader_boards(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Daily ``num_events`` leaders and daily spending leaders as ``user_id, date, value``."""
-    events = (
-        _activity_leaders(log, "day")
-        .where(F.col("metric") == F.lit("num_events"))
-        .select("user_id", "date", "value")
-    )
-    spend = _spending_leaders(log, "day").select(
-        "user_id", "date", F.col("spending").alias("value")
+def _board_rollup(log: DataFrame) -> DataFrame:
+    """User-by-day typed events, purchase sum and purchase rows, stored once."""
+    return _stored_rollup(
+        log.groupBy("user_id", "date").agg(
+            F.count("event_type").alias("num_events"),
+            F.sum(purchase_price()).alias("spending"),
+            F.count_if(F.col("event_type") == F.lit("purchase")).alias("purchases"),
+        )
     )
+
+
+def _boards_of(rollup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    events = rankings.period_leaders(rollup, "date", ["num_events"]).select("user_id", "date", "value")
+    spend = rankings.period_leaders(
+        rollup.where(F.col("purchases") > 0), "date", ["spending"]
+    ).select("user_id", "date", "value")
     return events, spend
 
 
+def _leader_boards(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Daily ``num_events`` leaders and daily spending leaders as ``user_id, date, value``.
+
+    Both boards come from one user-by-day rollup (typed events, purchase
+    sum, purchase rows), stored once, so the log is scanned once for both.
+    """
+    return _boards_of(_board_rollup(log))
+
+
 def leader_win_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days led per user on the daily events and spending boards."""
     events, spend = _leader_boards(_log(spark, source_dir))
@@ -366,35 +387,48 @@ def user_leader_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.user_rows(events, FOCUS_USER_ID)
 
 
+SERIES_METRICS = (*COUNT_METRICS, "turnover")
+
+
 def _series(log: DataFrame, grains=("day", "month")) -> DataFrame:
     """Long series of the five counts and turnover per day and/or month.
 
-    One aggregation computes the daily counts and turnover; months are
-    summed from the days.  Turnover rows exist only where purchases exist.
+    One aggregation (grouping sets by date and by month when both grains
+    are wanted) computes every value from a single scan.  Turnover rows
+    exist only where purchases exist; NULL periods are left out.
     """
-    daily = insights.overview(log, "day")
-    parts = []
-    for grain in grains:
-        if grain == "day":
-            rep = daily
-        else:
-            rep = (
-                daily.withColumn("month", F.date_format("date", "yyyy-MM"))
-                .groupBy("month")
-                .agg(
-                    *[F.sum(m).cast("bigint").alias(m) for m in COUNT_METRICS],
-                    F.sum("turnover").cast(insights.SERIES_VALUE_TYPE).alias("turnover"),
-                )
-            )
-        counts = insights.metric_series(rep, grain, COUNT_METRICS)
-        money = insights.metric_series(
-            rep.where(F.col("num_purchases") > 0), grain, ["turnover"]
+    aggs = [
+        *count_aggregates(),
+        F.sum(purchase_price()).cast(insights.SERIES_VALUE_TYPE).alias("turnover"),
+    ]
+    if tuple(grains) == ("day",):
+        wide = log.groupBy("date").agg(*aggs).select(
+            F.lit("day").alias("grain"), F.col("date").alias("period_start"), "*"
+        )
+    elif tuple(grains) == ("month",):
+        wide = log.groupBy("month").agg(*aggs).select(
+            F.lit("month").alias("grain"), month_start("month").alias("period_start"), "*"
         )
-        parts += [counts, money]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    else:
+        both = log.groupingSets([["date"], ["month"]], "date", "month").agg(
+            *aggs, F.grouping_id().alias("__gid")
+        )
+        by_day = F.col("__gid") == 1
+        wide = both.select(
+            F.when(by_day, F.lit("day")).otherwise(F.lit("month")).alias("grain"),
+            F.when(by_day, F.col("date")).otherwise(month_start("month")).alias("period_start"),
+            "*",
+        )
+    wide = wide.where(F.col("period_start").isNotNull()).select(
+        "grain",
+        "period_start",
+        F.col("num_purchases").alias("__purchases"),
+        *[F.col(m).cast(insights.SERIES_VALUE_TYPE).alias(m) for m in SERIES_METRICS],
+    )
+    long = wide.unpivot(["grain", "period_start", "__purchases"], list(SERIES_METRICS), "metric", "value")
+    return long.where(
+        (F.col("metric") != F.lit("turnover")) | (F.col("__purchases") > 0)
+    ).select("grain", "metric", "period_start", "value")
 
 
 def metric_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -634,20 +668,31 @@ def notebook_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     * ``record_events`` / ``record_spending`` – the all-time daily records;
     * ``busiest_user_per_minute`` – the highest one-day event rate per minute;
     * ``always_top_product`` – products in the monthly top 50 of every month.
+
+    Three stored rollups feed everything: the daily counts and turnover, the
+    user-by-day rollup of the leaderboards, and the monthly product ranking.
     """
     log = _log(spark, source_dir)
-    series = _day_series(log)
-    peak = insights.peaks(series)
-    change = insights.daily_change(series).where(F.col("change").isNotNull())
-    ext = change.groupBy("metric").agg(
-        F.max("change").alias("hi"), F.min("change").alias("lo")
+    daily = _stored_rollup(insights.overview(log, "day"))
+    wide = daily.where(F.col("date").isNotNull()).select(
+        "date",
+        F.col("num_purchases").alias("__purchases"),
+        *[F.col(m).cast(insights.SERIES_VALUE_TYPE).alias(m) for m in SERIES_METRICS],
     )
-    surges = change.join(ext, "metric").where(F.col("change") == F.col("hi"))
-    drops = change.join(ext, "metric").where(
-        (F.col("change") == F.col("lo")) & (F.col("lo") < 0)
+    series = (
+        wide.unpivot(["date", "__purchases"], list(SERIES_METRICS), "metric", "value")
+        .where((F.col("metric") != F.lit("turnover")) | (F.col("__purchases") > 0))
+        .select("metric", "date", "value")
     )
-    share = insights.event_mix(metrics.event_counts(log, "all"))
-    events, spend = _leader_boards(log)
+    peak = insights.peaks(series)
+    change = insights.daily_change(series).where(F.col("change").isNotNull())
+    w = Window.partitionBy("metric")
+    change = change.withColumn("hi", F.max("change").over(w)).withColumn("lo", F.min("change").over(w))
+    surges = change.where(F.col("change") == F.col("hi"))
+    drops = change.where((F.col("change") == F.col("lo")) & (F.col("lo") < 0))
+    share = insights.event_mix(metrics.roll_up_counts(daily, "all"))
+    board_rollup = _board_rollup(log)
+    events, spend = _boards_of(board_rollup)
     parts = [
         _finding(peak, "peak", F.col("metric"), F.col("date"), F.col("value")),
         _finding(surges, "largest_surge", F.col("metric"), F.col("date"), F.col("change")),
@@ -655,8 +700,7 @@ def notebook_findings(spark: SparkSession, source_dir: str) -> DataFrame:
         _finding(share, "event_share", F.col("event_type"), F.lit(None), F.col("share")),
     ]
     for board, name in ((events, "events"), (spend, "spending")):
-        wins = insights.win_counts(board)
-        most = insights.record_rows(wins, "wins")
+        most = insights.record_rows(insights.win_counts(board), "wins")
         parts.append(
             _finding(most, f"most_days_led_{name}", F.col("user_id"), F.lit(None), F.col("wins"))
         )
@@ -664,7 +708,7 @@ def notebook_findings(spark: SparkSession, source_dir: str) -> DataFrame:
         parts.append(
             _finding(rec, f"record_{name}", F.col("user_id"), F.col("date"), F.col("value"))
         )
-    rate = insights.activity_rate(metrics.event_counts(log, "day", by=["user_id"]))
+    rate = insights.activity_rate(board_rollup)
     parts.append(
         _finding(
             insights.record_rows(rate, "events_per_minute"),
@@ -674,14 +718,13 @@ def notebook_findings(spark: SparkSession, source_dir: str) -> DataFrame:
             F.col("events_per_minute"),
         )
     )
-    steady = insights.always_ranked(_ranked_monthly(log, "product_id"), "product_id")
+    ranked = _stored_rollup(_ranked_monthly(log, "product_id"))
+    steady = insights.always_ranked(ranked, "product_id")
     parts.append(
         _finding(steady, "always_top_product", F.col("product_id"), F.lit(None), F.col("months_ranked"))
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
 
 
 # ------------------------------------------------------------ more analyses
