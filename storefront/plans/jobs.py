@@ -251,12 +251,13 @@ def product_rank_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_rollup(rollup: DataFrame) -> DataFrame:
-    """The rollup written once to the shared checkpoint folder.
+    """A rollup written once to the shared checkpoint folder.
 
-    Leaderboards read their rollup twice (per-period maxima, then the rows
-    at the maximum); reading a stored rollup twice is far cheaper than
-    scanning the log twice, and it cuts the lineage, so a lost executor costs
-    a re-read of stored files rather than a re-scan.
+    For rollups a query reads twice (leaderboards: per-period maxima, then the
+    rows at the maximum; the intersection of ranked months): reading a stored
+    rollup twice is far cheaper than scanning the log twice, and it cuts the
+    lineage, so a lost executor costs a re-read of stored files rather than a
+    re-scan.
     """
     checkpoint_root(rollup.sparkSession)
     return rollup.checkpoint(eager=True)
