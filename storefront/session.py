@@ -72,15 +72,27 @@ def input_bytes(spark: SparkSession, paths) -> int:
     return total
 
 
+# Every shuffle of these jobs carries map-side combined aggregates, a small
+# fraction of the input; start with one shuffle partition per this many input
+# bytes and let adaptive execution merge what turns out small.
+INPUT_BYTES_PER_SHUFFLE_PARTITION = 16 * PARTITION_BYTES
+MIN_SHUFFLE_PARTITIONS = 200
+MAX_SHUFFLE_PARTITIONS = 20_000
+
+
 def tune_for_input(spark: SparkSession, total_bytes: int) -> dict[str, str]:
     """Size scans and shuffles for an input of ``total_bytes``.
 
-    Scan splits and the shuffle partition target are set to
-    :data:`PARTITION_BYTES`; the initial number of shuffle partitions is the
-    input size over that target (adaptive execution then merges small
-    partitions and splits skewed ones).  Returns the settings applied.
+    Scan splits and the shuffle partition target are :data:`PARTITION_BYTES`.
+    The initial number of shuffle partitions grows with the input (one per
+    :data:`INPUT_BYTES_PER_SHUFFLE_PARTITION`) between 200 and 20,000, so
+    100 TB starts at about 20,000; adaptive execution then merges small
+    partitions and splits skewed ones.  Returns the settings applied.
     """
-    partitions = max(200, -(-total_bytes // PARTITION_BYTES))
+    partitions = min(
+        MAX_SHUFFLE_PARTITIONS,
+        max(MIN_SHUFFLE_PARTITIONS, -(-total_bytes // INPUT_BYTES_PER_SHUFFLE_PARTITION)),
+    )
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

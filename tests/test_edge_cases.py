@@ -242,3 +242,16 @@ def test_series_preview_keeps_first_periods(spark, sf_dir):
     dates = [r["period_start"] for r in head.orderBy("period_start").collect()]
     first = [r["period_start"] for r in series.where("grain = 'day' AND metric = 'num_views'").orderBy("period_start").limit(3).collect()]
     assert dates == first
+
+
+def test_tuning_bounds_shuffle_partitions(spark):
+    from storefront.session import tune_for_input
+
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")}
+    try:
+        assert tune_for_input(spark, 10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+        assert tune_for_input(spark, 100 * 1024**4)["spark.sql.shuffle.partitions"] == "20000"
+        assert tune_for_input(spark, 10 * 1024**4)["spark.sql.shuffle.partitions"] == "2560"
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
