@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from storefront.plans.suites import (
     event_report_names,
-    event_rollup,
     event_suite,
+    popularity_rollup,
     purchase_report_names,
     purchase_suite,
-    purchase_view,
+    report_rollup,
 )
 from storefront.session import path_exists, use_utc
 from storefront.sources.reports import read_report, write_report
@@ -144,11 +144,12 @@ def run_store_reports(
 ) -> DataFrame:
     """Build and write every event and purchase report of ``log``.
 
-    The two shared rollups (user-by-day counts, the purchase rows) are
-    persisted and filled first; the suites, which run small size checks while
-    they are built, then read them from the cache.  ``only`` restricts the
-    run to some report names.  Returns ``(report, rows)`` per report, in
-    catalogue order, counted from the stored reports.
+    The two shared rollups (user by day, purchases by value and month) are
+    persisted and filled first, one scan of the log each; the suites, which
+    run small size checks while they are built, then read them from the
+    cache.  ``only`` restricts the run to some report names.  Returns
+    ``(report, rows)`` per report, in catalogue order, counted from the
+    stored reports.
     """
     use_utc(spark)
     wanted = [n for n in event_report_names() + purchase_report_names() if only is None or n in only]
@@ -158,20 +159,25 @@ def run_store_reports(
     cached: list[DataFrame] = []
     try:
         reports: dict[str, DataFrame] = {}
-        rollups = []
-        if need_events:
-            rollups.append(("events", event_rollup(log).persist(StorageLevel.MEMORY_AND_DISK)))
+        level = StorageLevel.MEMORY_AND_DISK
+        user_day = report_rollup(log).persist(level)
+        rollups = [user_day]
+        popularity = None
         if need_buys:
-            rollups.append(("purchases", purchase_view(log).persist(StorageLevel.MEMORY_AND_DISK)))
-        cached += [df for _, df in rollups]
+            popularity = popularity_rollup(log).persist(level)
+            rollups.append(popularity)
+        cached += rollups
         with ThreadPoolExecutor(max_workers=2) as pool:
-            list(pool.map(lambda df: df.count(), [df for _, df in rollups]))
-        def build(item):
-            kind, rollup = item
-            return event_suite(log, rollup) if kind == "events" else purchase_suite(log, rollup)
+            list(pool.map(lambda df: df.count(), rollups))
 
+        def build(kind: str):
+            if kind == "events":
+                return event_suite(log, user_day)
+            return purchase_suite(log, user_day, popularity)
+
+        kinds = (["events"] if need_events else []) + (["purchases"] if need_buys else [])
         with ThreadPoolExecutor(max_workers=2) as pool:
-            suites = list(pool.map(build, rollups))
+            suites = list(pool.map(build, kinds))
         for suite in suites:
             cached += suite.cached
             reports.update(suite.reports)

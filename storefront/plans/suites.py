@@ -3,12 +3,16 @@
 Each suite builds its reports from one shared rollup, so the raw log is
 scanned once per suite instead of once per report:
 
-* the **event suite** reads the log once into the user-by-day count rollup;
-  days, months, totals, leaderboards, top users and histograms are all
-  derived from it;
-* the **purchase suite** reads the purchase rows once into a narrow
-  projection; turnover, spending and popularity are derived from it, and the
-  missing-attribute audit makes one more pass over the whole log.
+* one scan of the log builds the **user-by-day rollup** (the five counts,
+  the purchase sum and the NULL counts of each attribute); every event
+  report, every turnover and spending report and the missing-attribute audit
+  derive from it;
+* one scan of the purchase rows builds the **popularity rollup** (purchases
+  per product, brand and category code and month), which feeds the
+  popularity reports.
+
+Both rollups are aggregates, so what is kept between reports is far smaller
+than the log.
 
 A suite returns its reports as lazy DataFrames keyed by report name, with
 columns in report order (the reports are headerless, so order is part of
@@ -24,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.functions.events import metric_name
+from storefront.functions.events import count_aggregates, metric_name, purchase_price
 from storefront.operators import histograms, metrics, rankings
 from storefront.schema import COUNT_METRICS, DIMENSIONS, EVENT_TYPES
 
@@ -78,19 +82,34 @@ def purchase_report_names() -> list[str]:
     return names + ["nullCounts"]
 
 
-def event_rollup(log: DataFrame) -> DataFrame:
-    """The event suite's shared rollup: the five counts per user and day."""
-    return metrics.event_counts(log, "day", by=["user_id"])
+def report_rollup(log: DataFrame) -> DataFrame:
+    """The shared rollup of both suites: one row per user and day.
+
+    The five counts, the purchase sum (``spending``) and, per attribute, the
+    rows where it is NULL.  One scan of the log and one shuffle of
+    map-side-combined rows feed every event report, every turnover and
+    spending report and the missing-attribute audit.
+    """
+    return log.groupBy("user_id", "date").agg(
+        *count_aggregates(),
+        F.sum(purchase_price()).alias("spending"),
+        *[F.count_if(F.col(d).isNull()).alias(f"null_{d}") for d in DIMENSIONS],
+    )
+
+
+def popularity_rollup(log: DataFrame) -> DataFrame:
+    """Purchase counts per dimension value and month (the popularity reports' input)."""
+    return metrics.purchase_counts_long(log, "month")
 
 
 def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
-    """The 23 event reports from the user-by-day count rollup of ``log``.
+    """The 23 event reports from the user-by-day :func:`report_rollup` of ``log``.
 
     Building the suite runs the small size checks of the leaderboards, so
     ``user_day`` should already be persisted when it is passed in.
     """
     if user_day is None:
-        user_day = event_rollup(log)
+        user_day = report_rollup(log)
     cached: list[DataFrame] = []
     daily = metrics.roll_up_counts(user_day, "day")
     monthly = metrics.roll_up_counts(daily, "month")
@@ -133,42 +152,43 @@ def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
     return Suite(reports, cached, groups)
 
 
-def purchase_view(log: DataFrame) -> DataFrame:
-    """The purchase rows, narrowed to the columns the purchase reports use."""
-    return metrics.purchases(log).select(
-        "event_type", "user_id", "date", "month", "price", *DIMENSIONS
-    )
-
-
-def purchase_suite(log: DataFrame, bought: DataFrame | None = None) -> Suite:
+def purchase_suite(
+    log: DataFrame,
+    user_day: DataFrame | None = None,
+    popularity: DataFrame | None = None,
+) -> Suite:
     """The 13 purchase reports and the missing-attribute audit.
 
-    ``bought`` is the (persisted) :func:`purchase_view` of ``log``.
+    ``user_day`` is the (persisted) :func:`report_rollup` and ``popularity``
+    the (persisted) :func:`popularity_rollup` of ``log``.  A user and day
+    with purchases is a rollup row with ``num_purchases > 0``.
     """
-    if bought is None:
-        bought = purchase_view(log)
+    if user_day is None:
+        user_day = report_rollup(log)
+    if popularity is None:
+        popularity = popularity_rollup(log)
     cached: list[DataFrame] = []
-    user_day = bought.groupBy("user_id", "date").agg(F.sum("price").alias("spending"))
-    user_day = user_day.withColumn("month", F.date_format("date", "yyyy-MM"))
-    daily = user_day.groupBy("date").agg(F.sum("spending").alias("turnover"))
-    monthly = user_day.groupBy("month").agg(F.sum("spending").alias("turnover"))
-    total = user_day.agg(F.sum("spending").alias("turnover"))
-    user_month = user_day.groupBy("user_id", "month").agg(
-        F.sum("spending").cast("decimal(28,2)").alias("spending")
+    money = "decimal(28,2)"
+    bought = user_day.where(F.col("num_purchases") > 0).select(
+        "user_id", "date", F.date_format("date", "yyyy-MM").alias("month"), "spending"
     )
-    user_total = user_day.groupBy("user_id").agg(
-        F.sum("spending").cast("decimal(28,2)").alias("spending")
+    daily = bought.groupBy("date").agg(F.sum("spending").cast(money).alias("turnover"))
+    monthly = bought.groupBy("month").agg(F.sum("spending").cast(money).alias("turnover"))
+    total = bought.agg(F.sum("spending").cast(money).alias("turnover"))
+    user_month = bought.groupBy("user_id", "month").agg(
+        F.sum("spending").cast(money).alias("spending")
     )
+    user_total = bought.groupBy("user_id").agg(F.sum("spending").cast(money).alias("spending"))
     reports: dict[str, DataFrame] = {
-        "turnoverAggByDay": daily.select(F.col("turnover").cast("decimal(28,2)"), "date"),
-        "turnoverAggByMonth": monthly.select(F.col("turnover").cast("decimal(28,2)"), "month"),
-        "turnoverAgg": total.select(F.col("turnover").cast("decimal(28,2)")),
+        "turnoverAggByDay": daily.select("turnover", "date"),
+        "turnoverAggByMonth": monthly.select("turnover", "month"),
+        "turnoverAgg": total.select("turnover"),
     }
     values = daily.select(F.lit("turnover").alias("metric"), F.col("turnover").alias("value"))
     reports["turnoverPerDayHist"] = histograms.equal_width_histogram(values).select(
         "bin", "lower", "upper", "count"
     )
-    day_spend = user_day.select("user_id", "spending", "date")
+    day_spend = bought.select("user_id", "spending", "date")
     reports["topUserSpendingPerDayResult"] = rankings.period_leaders(
         day_spend, "date", ["spending"], cached=cached
     ).select("user_id", F.col("value").alias("spending"), "date")
@@ -178,9 +198,12 @@ def purchase_suite(log: DataFrame, bought: DataFrame | None = None) -> Suite:
     reports["topUserSpendingResult"] = (
         rankings.top_spenders(user_total, TOP_USERS).orderBy("position").select("spending", "user_id")
     )
+    types = dict((f.name, f.dataType) for f in log.schema.fields)
     for d in DIMENSIONS:
         label = DIMENSION_LABELS[d]
-        by_month = metrics.purchase_counts(bought, d, "month")
+        by_month = popularity.where(F.col("dimension") == F.lit(d)).select(
+            F.col("value").cast(types[d]).alias(d), "month", "purchase_count"
+        )
         reports[f"mostPopular{label}ByMonth"] = rankings.ranked_per_period(
             by_month, d, "month", "purchase_count", POPULAR_K[d]
         )
@@ -188,5 +211,6 @@ def purchase_suite(log: DataFrame, bought: DataFrame | None = None) -> Suite:
         reports[f"mostPopular{label}"] = (
             rankings.top_values(overall, d, POPULAR_K[d]).orderBy("position").select("purchase_count", d)
         )
-    reports["nullCounts"] = metrics.null_counts(log)
+    nulls = user_day.agg(*[F.sum(f"null_{d}").cast("bigint").alias(d) for d in DIMENSIONS])
+    reports["nullCounts"] = nulls.unpivot([], list(DIMENSIONS), "dimension", "null_count")
     return Suite(reports, cached)

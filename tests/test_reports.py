@@ -81,3 +81,38 @@ def test_existing_reports_are_refused_unless_asked(spark, small_dir, run):
         run_store_reports(spark, log, root)
     again = dict(map(tuple, run_store_reports(spark, log, root, mode="resume").collect()))
     assert again == counts
+
+
+def _multiset(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_purchase_report_contents_match_queries(spark, small_dir, run):
+    root, _ = run
+    checks = {
+        "turnoverAggByDay": jobs.turnover_daily(spark, small_dir),
+        "turnoverAggByMonth": jobs.turnover_monthly(spark, small_dir),
+        "turnoverAgg": jobs.turnover_total(spark, small_dir),
+        "nullCounts": jobs.dimension_null_counts(spark, small_dir),
+        "mostPopularBrandByMonth": jobs.top_brands_monthly(spark, small_dir),
+        "mostPopularProductIdByMonth": jobs.top_products_monthly(spark, small_dir),
+        "topUserSpendingPerDayResult": jobs.top_spender_daily(spark, small_dir),
+        "topUserSpendingPerMonthResult": jobs.top_spender_monthly(spark, small_dir),
+        "turnoverPerDayHist": jobs.daily_turnover_histogram(spark, small_dir),
+    }
+    for name, query in checks.items():
+        stored = read_report(spark, f"{root}/{name}", query.schema)
+        assert _multiset(stored) == _multiset(query), name
+
+
+def test_event_report_contents_match_queries(spark, small_dir, run):
+    root, _ = run
+    day = jobs.top_user_events_daily(spark, small_dir)
+    hist = jobs.daily_event_histogram(spark, small_dir)
+    for metric, label in METRIC_LABELS:
+        want = day.where(F.col("metric") == metric).select("user_id", F.col("value").alias(metric), "date")
+        stored = read_report(spark, f"{root}/topUser{label}PerDayResult", want.schema)
+        assert _multiset(stored) == _multiset(want), label
+        bins = hist.where(F.col("metric") == metric).drop("metric")
+        stored = read_report(spark, f"{root}/total{label}sHist", bins.schema)
+        assert _multiset(stored) == _multiset(bins), label
