@@ -481,7 +481,9 @@ def user_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _daily_values(log: DataFrame) -> DataFrame:
-    daily = metrics.event_counts(log, "day")
+    """Daily counts in long form, stored once: the histograms read them several
+    times (bounds, bin counts, edges) and they hold one row per day."""
+    daily = _stored_rollup(metrics.event_counts(log, "day"))
     return daily.unpivot(["date"], list(COUNT_METRICS), "metric", "value")
 
 
@@ -512,7 +514,7 @@ def daily_turnover_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _turnover_histogram(log: DataFrame) -> DataFrame:
-    daily = metrics.turnover(log, "day")
+    daily = _stored_rollup(metrics.turnover(log, "day"))
     values = daily.select(F.lit("turnover").alias("metric"), F.col("turnover").alias("value"))
     return histograms.equal_width_histogram(values)
 
