@@ -541,11 +541,29 @@ def write_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.read_report(spark, path, daily.schema)
 
 
+ANALYSIS_COLUMNS = (
+    "event_ts",
+    "date",
+    "month",
+    "event_type",
+    "product_id",
+    "category_code",
+    "brand",
+    "price",
+    "user_id",
+)
+
+
 def cached_sql_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily counts by SQL over the parsed log registered as a cached view."""
+    """Daily counts by SQL over the parsed log registered as a cached view.
+
+    The view holds the analysis columns (parsed time, date, month, type,
+    product attributes, price, user); the raw time text, session id and
+    category id are not cached.
+    """
     from storefront.plans.views import DAILY_COUNTS_SQL, register
 
-    register(_log(spark, source_dir), "shop_log", cache=True)
+    register(_log(spark, source_dir).select(*ANALYSIS_COLUMNS), "shop_log", cache=True)
     return spark.sql(DAILY_COUNTS_SQL.format(view="shop_log"))
 
 
