@@ -171,22 +171,36 @@ def top_values(purchase_totals: DataFrame, dim: str, k: int) -> DataFrame:
 
 
 def approx_top_values(
-    df: DataFrame, item: str, k: int, max_items_tracked: int, estimate: str
+    df: DataFrame,
+    item: str,
+    k: int,
+    max_items_tracked: int,
+    estimate: str,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Estimated ``k`` most frequent values of ``item`` from one sketch pass.
-
-    Each task folds its rows into a frequent-items sketch of at most
-    ``max_items_tracked`` entries; only the sketches are shuffled and merged,
-    so the cost does not grow with the number of distinct values.  Counts are
-    exact while the distinct values fit in the sketch, and otherwise off by at
-    most about ``3.5 * rows / max_items_tracked``.  Columns
-    ``position, item, estimate`` ordered by the estimate.
+    """Estimated ``k`` most frequent values of ``item`` from frequent-items sketches.
+
+    Values are hashed into ``buckets`` disjoint groups.  Each map task folds
+    its rows into one sketch per group (at most ``max_items_tracked``
+    entries); the sketches of a group are merged by one task per group, so no
+    task merges the sketches of the whole log.  Every group yields its own
+    top ``k``; because the groups share no value, the overall top ``k`` is
+    among those ``buckets * k`` candidates and is taken with
+    ``TakeOrderedAndProject``.  A group's counts are exact while its distinct
+    values fit in the sketch, and otherwise off by at most about
+    ``3.5 * group rows / max_items_tracked``.  Columns
+    ``position, item, estimate``, ordered by the estimate, ties by value.
     """
-    top = df.where(F.col(item).isNotNull()).agg(
-        F.expr(f"approx_top_k(`{item}`, {int(k)}, {int(max_items_tracked)})").alias("top")
+    keyed = df.where(F.col(item).isNotNull()).select(
+        F.col(item), F.pmod(F.xxhash64(item), F.lit(int(buckets))).alias("__bucket")
+    )
+    sketches = keyed.groupBy("__bucket").agg(
+        F.expr(f"approx_top_k_accumulate(`{item}`, {int(max_items_tracked)})").alias("__sketch")
     )
-    return top.select(F.posexplode("top").alias("pos", "entry")).select(
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("entry.item").alias(item),
-        F.col("entry.count").cast("double").alias(estimate),
+    candidates = sketches.select(
+        F.explode(F.expr(f"approx_top_k_estimate(__sketch, {int(k)})")).alias("__e")
+    ).select(
+        F.col("__e.item").alias(item),
+        F.col("__e.count").cast("double").alias(estimate),
     )
+    return top_k(candidates, [F.desc(estimate), F.asc(item)], k, [item, estimate])

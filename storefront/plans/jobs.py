@@ -308,19 +308,34 @@ def top_spenders_overall(spark: SparkSession, source_dir: str) -> DataFrame:
     return rankings.top_spenders(metrics.spending(_log(spark, source_dir), "all"), TOP_USERS)
 
 
+def _sketch_buckets(spark: SparkSession) -> int:
+    """One sketch group per shuffle partition (sized for the input), 64 to 4096."""
+    return min(4096, max(64, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def approx_top_products_overall(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated 50 most purchased products from a frequent-items sketch."""
-    buys = metrics.purchases(_log(spark, source_dir))
+    """Estimated 50 most purchased products from frequent-items sketches."""
+    buys = metrics.purchases(_log(spark, source_dir)).where(F.col("product_id").isNotNull())
     return rankings.approx_top_values(
-        buys.select("product_id"), "product_id", TOP_PRODUCTS, 1 << 16, "est_count"
+        buys.select("product_id"),
+        "product_id",
+        TOP_PRODUCTS,
+        1 << 16,
+        "est_count",
+        buckets=_sketch_buckets(spark),
     )
 
 
 def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated ten most active users by typed events from a frequent-items sketch."""
+    """Estimated ten most active users by typed events from frequent-items sketches."""
     typed = _log(spark, source_dir).where(F.col("event_type").isNotNull())
     return rankings.approx_top_values(
-        typed.select("user_id"), "user_id", TOP_USERS, 1 << 16, "est_events"
+        typed.select("user_id"),
+        "user_id",
+        TOP_USERS,
+        1 << 16,
+        "est_events",
+        buckets=_sketch_buckets(spark),
     )
 
 
