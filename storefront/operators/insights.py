@@ -1,9 +1,8 @@
 """Follow-up analyses over the reports: series, shares, records, peaks.
 
-These questions were first asked of report files on one machine; here they
-are DataFrame operators that take the report DataFrames directly, so nothing
-travels through files or the driver.  Inputs are small rollups (one row per
-day, month or leader row) except where noted.
+These operators take the report DataFrames directly, so a follow-up question
+needs no trip through report files or the driver.  Inputs are small rollups
+(one row per day, month or leader row) except where noted.
 """
 
 from __future__ import annotations

@@ -30,8 +30,8 @@ from storefront.sources.tables import (
     union_logs,
 )
 
-# The user singled out by the follow-up analysis of the daily leaderboard
-# (the most frequent daily leader of the original data).
+# The user singled out by the follow-up analysis of the daily leaderboard:
+# a suspected bot whose leading days and record matches are reported.
 FOCUS_USER_ID = 518734262
 
 # Leaderboard sizes of the popularity reports.
