@@ -3,10 +3,13 @@
     python -m storefront list
     python -m storefront query NAME SOURCE_DIR [--show N] [--out PATH]
     python -m storefront reports OUTPUT_ROOT LOG_PATH... [--format csv|parquet] [--mode MODE]
+    python -m storefront ingest DELIVERY_ROOT TABLE QUARANTINE CHECKPOINT [--continuous]
 
 ``reports`` is the batch job: it reads every input path of the log, builds
 the event and purchase report suites and writes every report under
-``OUTPUT_ROOT``.
+``OUTPUT_ROOT``.  ``ingest`` loads the CSV files that landed under
+``DELIVERY_ROOT`` since the last run into the typed log ``TABLE`` (broken
+lines go to ``QUARANTINE``); with ``--continuous`` it keeps watching.
 """
 
 from __future__ import annotations
@@ -37,6 +40,13 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("paths", nargs="+")
     r.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     r.add_argument("--mode", default="errorifexists", choices=["errorifexists", "overwrite", "resume"])
+    g = sub.add_parser("ingest", help="load newly delivered CSV files into the typed log")
+    g.add_argument("delivery_root")
+    g.add_argument("table")
+    g.add_argument("quarantine")
+    g.add_argument("checkpoint")
+    g.add_argument("--continuous", action="store_true")
+    g.add_argument("--interval", default="1 minute")
     args = parser.parse_args(argv)
 
     from storefront.plans.catalog import QUERIES
@@ -47,6 +57,17 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
     spark = _session()
+    if args.command == "ingest":
+        from storefront.streaming.ingest import ingest_available, start_log_ingest
+
+        if args.continuous:
+            start_log_ingest(
+                spark, args.delivery_root, args.table, args.quarantine, args.checkpoint,
+                processing_time=args.interval,
+            ).awaitTermination()
+        else:
+            ingest_available(spark, args.delivery_root, args.table, args.quarantine, args.checkpoint)
+        return 0
     if args.command == "query":
         df = QUERIES[args.name](spark, args.source_dir)
         if args.out:
