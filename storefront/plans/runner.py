@@ -115,10 +115,10 @@ def read_log(spark: SparkSession, paths: Sequence[str] | str, fmt: str = "parque
         return event_log(spark.read.parquet(*paths))
     if fmt == "csv":
         from storefront.sources.csv_log import parse_lines
-        from storefront.sources.lines import read_lines
+        from storefront.sources.lines import read_delivery
 
-        common = _common_root(paths)
-        rows, _ = parse_lines(read_lines(spark, paths, common))
+        lines, heads = read_delivery(spark, paths, _common_root(paths))
+        rows, _ = parse_lines(lines, heads)
         return event_log(rows.drop("file_name", "line_no"))
     raise ValueError(f"unsupported log format {fmt!r}")
 

@@ -131,3 +131,17 @@ def test_batch_job_reads_csv_deliveries(spark, delivery):
     )
     assert log.count() == 4
     assert {r["month"] for r in log.select("month").collect()} == {"2019-10", "2020-02"}
+
+
+def test_headers_from_split_table_match_line_one(spark, delivery):
+    from storefront.sources.lines import read_delivery
+
+    paths = [f"{delivery}/part-000/2019-Oct.csv", f"{delivery}/part-000/2020-Feb.csv.gz"]
+    lines, heads = read_delivery(spark, paths, delivery)
+    by_split = sorted(tuple(r) for r in heads.collect())
+    by_filter = sorted(tuple(r) for r in lines.where("line_no = 1").collect())
+    assert by_split == by_filter and len(by_split) == 2
+    rows_a, bad_a = parse_lines(lines, heads)
+    rows_b, bad_b = parse_lines(lines)
+    assert sorted(map(tuple, rows_a.collect()), key=repr) == sorted(map(tuple, rows_b.collect()), key=repr)
+    assert bad_a.count() == bad_b.count() == 2
