@@ -162,3 +162,62 @@ def run_available(
     if query.exception() is not None:
         raise query.exception()
     return current_result(spark, rollup, sink_path)
+
+
+# --------------------------------------------------------- stateful variant
+#
+# For rollups with few keys (days, months), Spark's own stateful aggregation
+# is the simpler engine: the state store (in the checkpoint) holds one row per
+# key, updated as rows arrive, and each micro-batch emits only the keys it
+# changed ("update" mode).  Without a watermark no key is ever dropped, so
+# late rows count whatever their delay; the state grows with the number of
+# keys, which is why user-level rollups use the partial-merge form above.
+
+
+def start_stateful_rollup(
+    stream: DataFrame,
+    rollup: Rollup,
+    sink_path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Maintain ``rollup`` with a stateful streaming aggregation.
+
+    Every micro-batch writes the rows it changed under its batch id (a
+    replayed batch overwrites its own partition); the current result is the
+    latest row of every key, see :func:`current_stateful_result`.
+    """
+    updates = rollup.partial(event_log(stream))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(sink_path)
+        )
+
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def current_stateful_result(spark: SparkSession, rollup: Rollup, sink_path: str) -> DataFrame:
+    """The latest emitted row of every key of a stateful rollup."""
+    if not path_exists(spark, sink_path):
+        empty = spark.createDataFrame([], RAW_LOG_SCHEMA)
+        return rollup.partial(event_log(empty)).select(*rollup.columns)
+    values = [c for c in rollup.columns if c not in rollup.keys]
+    latest = spark.read.parquet(sink_path).groupBy(*rollup.keys).agg(
+        F.max_by(F.struct(*values), BATCH_COLUMN).alias("__latest")
+    )
+    return latest.select(*rollup.keys, "__latest.*").select(*rollup.columns)

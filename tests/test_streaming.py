@@ -31,6 +31,19 @@ def _rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
 
+def _stop_after_first_batch(query, timeout_s=120.0):
+    """Stop a running query once it has committed a micro-batch with input."""
+    import time
+
+    deadline = time.time() + timeout_s
+    while query.isActive and time.time() < deadline:
+        progress = query.lastProgress
+        if progress is not None and progress["numInputRows"] > 0:
+            break
+        time.sleep(0.05)
+    query.stop()
+
+
 def _stream(spark, folder):
     reader = spark.readStream.schema(RAW_LOG_SCHEMA).option("maxFilesPerTrigger", 1)
     return reader.option("recursiveFileLookup", "true").parquet(folder)
@@ -50,8 +63,7 @@ def test_stream_with_restart_equals_batch(spark, small_dir, landing, rollup):
     work = tempfile.mkdtemp(prefix="stream-")
     sink, ck = f"{work}/sink", f"{work}/ck"
     query = aggregates.start_rollup(_stream(spark, landing), rollup, sink, ck)
-    query.processAllAvailable()
-    query.stop()
+    _stop_after_first_batch(query)
     # Restart on the same checkpoint: nothing is reprocessed or lost.
     result = aggregates.run_available(spark, _stream(spark, landing), rollup, sink, ck)
     batch = rollup.partial(event_log(raw_log(spark, small_dir)))
@@ -75,3 +87,18 @@ def test_empty_sink_gives_empty_result(spark):
     work = tempfile.mkdtemp(prefix="empty-")
     result = aggregates.current_result(spark, aggregates.TURNOVER_DAILY, f"{work}/sink")
     assert result.count() == 0 and result.columns == ["turnover", "date"]
+
+
+@pytest.mark.parametrize(
+    "rollup", [aggregates.EVENT_COUNTS_DAILY, aggregates.TURNOVER_DAILY], ids=lambda r: r.name
+)
+def test_stateful_stream_with_restart_equals_batch(spark, small_dir, landing, rollup):
+    work = tempfile.mkdtemp(prefix="stateful-")
+    sink, ck = f"{work}/sink", f"{work}/ck"
+    query = aggregates.start_stateful_rollup(_stream(spark, landing), rollup, sink, ck)
+    _stop_after_first_batch(query)
+    query = aggregates.start_stateful_rollup(_stream(spark, landing), rollup, sink, ck, available_now=True)
+    query.awaitTermination()
+    result = aggregates.current_stateful_result(spark, rollup, sink)
+    batch = rollup.partial(event_log(raw_log(spark, small_dir))).select(*rollup.columns)
+    assert _rows(result, rollup.columns) == _rows(batch, rollup.columns)
