@@ -1,8 +1,9 @@
 """The batch job: read the log, build both suites, write every report.
 
-The runner persists each suite's shared rollup once, writes the reports
+The runner builds and persists the two shared rollups (user by day,
+purchases by value and month; one scan of the log each), writes the reports
 concurrently (independent Spark jobs share the cluster), counts the rows of
-every written report, and releases the cached rollups at the end.
+every written report, and releases everything it cached at the end.
 
 Save modes:
 
