@@ -204,3 +204,51 @@ def approx_top_values(
         F.col("__e.count").cast("double").alias(estimate),
     )
     return top_k(candidates, [F.desc(estimate), F.asc(item)], k, [item, estimate])
+
+
+def _period(grain: str) -> str:
+    if grain not in ("day", "month"):
+        raise ValueError("leaderboards need grain day or month")
+    return "date" if grain == "day" else "month"
+
+
+def activity_leaders(
+    log: DataFrame, metric: str = "num_events", grain: str = "day", positive_only: bool = False
+) -> DataFrame:
+    """Users with the highest ``metric`` count in each day or month, ties kept.
+
+    Columns ``user_id``, ``metric`` (the count) and the period.
+    """
+    from storefront.operators.metrics import event_counts
+
+    period = _period(grain)
+    rollup = event_counts(log, grain, by=["user_id"])
+    leaders = period_leaders(rollup, period, [metric], positive_only=positive_only)
+    return leaders.select("user_id", F.col("value").alias(metric), period)
+
+
+def spending_leaders(log: DataFrame, grain: str = "day") -> DataFrame:
+    """Users whose purchases sum highest in each day or month, ties kept.
+
+    Columns ``user_id, spending`` and the period.
+    """
+    from storefront.operators.metrics import spending
+
+    period = _period(grain)
+    leaders = period_leaders(spending(log, grain), period, ["spending"])
+    return leaders.select("user_id", F.col("value").alias("spending"), period)
+
+
+def popular(log: DataFrame, dim: str, grain: str, k: int) -> DataFrame:
+    """Most purchased values of ``dim``: ranked per month, or the overall top ``k``.
+
+    Grain ``month`` gives ``purchase_count, dim, rank, month`` with ties kept;
+    grain ``all`` gives ``position, dim, purchase_count`` with ties broken by
+    the value.
+    """
+    from storefront.operators.metrics import purchase_counts
+
+    counts = purchase_counts(log, dim, grain)
+    if grain == "all":
+        return top_values(counts, dim, k)
+    return ranked_per_period(counts, dim, _period(grain), "purchase_count", k)

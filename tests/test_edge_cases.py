@@ -255,3 +255,17 @@ def test_tuning_bounds_shuffle_partitions(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_log_level_leaderboards(edge):
+    got = rows(rankings.activity_leaders(edge, "num_events", "day"), "date", "user_id", "num_events")
+    assert (D(2019, 10, 1), 1, 2) in got and (None, 1, 1) in got and len(got) == 6
+    spend = rows(rankings.spending_leaders(edge, "month"), "month", "user_id", "spending")
+    assert spend == sorted(
+        [("2019-10", 1, Decimal("10.00")), ("2019-10", 2, Decimal("10.00")), ("2019-11", 1, Decimal("20.00"))],
+        key=repr,
+    )
+    top = rankings.popular(edge, "brand", "all", 2).orderBy("position").collect()
+    assert [(r["position"], r["brand"], r["purchase_count"]) for r in top] == [(1, "acme", 2), (2, "bolt", 1)]
+    monthly = rows(rankings.popular(edge, "product_id", "month", 50), "month", "product_id", "rank")
+    assert monthly == [("2019-10", 1, 1), ("2019-10", 2, 1), ("2019-11", 1, 1), ("2019-11", 3, 1)]
