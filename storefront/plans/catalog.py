@@ -74,6 +74,7 @@ QUERIES: dict[str, Query] = {
     "session_funnel_daily": jobs.session_funnel_daily,
     "brand_turnover_monthly": jobs.brand_turnover_monthly,
     "late_delivery_impact_daily": jobs.late_delivery_impact_daily,
+    "resent_rows_daily": jobs.resent_rows_daily,
     "notebook_findings": jobs.notebook_findings,
     # histograms
     "count_histogram_edges": jobs.count_histogram_edges,

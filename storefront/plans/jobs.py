@@ -784,3 +784,14 @@ def late_delivery_impact_daily(spark: SparkSession, source_dir: str) -> DataFram
     first = event_log(raw_log(spark, source_dir, SHOP_EVENTS))
     late = event_log(raw_log(spark, source_dir, LATE_EVENTS))
     return insights.delivery_comparison(first, late, "day")
+
+
+def resent_rows_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of the late delivery, its rows and how many repeat first-delivery rows."""
+    from storefront.schema import LOG_COLUMNS
+    from storefront.sources.tables import event_log
+
+    use_utc(spark)
+    first = event_log(raw_log(spark, source_dir, SHOP_EVENTS))
+    late = event_log(raw_log(spark, source_dir, LATE_EVENTS))
+    return insights.resent_rows(first, late, LOG_COLUMNS, "day")
