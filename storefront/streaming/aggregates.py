@@ -140,13 +140,81 @@ def start_rollup(
     return writer.start()
 
 
-def current_result(spark: SparkSession, rollup: Rollup, sink_path: str) -> DataFrame:
-    """The rollup over everything committed so far: partials merged per key."""
+SNAPSHOT_PREFIX = "upto="
+
+
+def latest_snapshot(spark: SparkSession, snapshot_root: str | None) -> int | None:
+    """Last batch id folded into a complete snapshot under ``snapshot_root``."""
+    if snapshot_root is None or not path_exists(spark, snapshot_root):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshot_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            done.append(int(name[len(SNAPSHOT_PREFIX) :]))
+    return max(done) if done else None
+
+
+def _merged(parts: DataFrame, rollup: Rollup) -> DataFrame:
+    return parts.groupBy(*rollup.keys).agg(*rollup.merge()).select(*rollup.columns)
+
+
+def current_result(
+    spark: SparkSession, rollup: Rollup, sink_path: str, snapshot_root: str | None = None
+) -> DataFrame:
+    """The rollup over everything committed so far: partials merged per key.
+
+    With ``snapshot_root``, the latest snapshot (see :func:`compact`) stands
+    for every batch it folded, and only newer partials are read.
+    """
+    empty = rollup.partial(event_log(spark.createDataFrame([], RAW_LOG_SCHEMA)))
+    upto = latest_snapshot(spark, snapshot_root)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{snapshot_root}/{SNAPSHOT_PREFIX}{upto}"))
+    if path_exists(spark, sink_path):
+        partials = spark.read.parquet(sink_path)
+        if upto is not None:
+            partials = partials.where(F.col(BATCH_COLUMN) > F.lit(upto))
+        parts.append(partials.drop(BATCH_COLUMN))
+    if not parts:
+        return empty.select(*rollup.columns)
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return _merged(union, rollup)
+
+
+def compact(spark: SparkSession, rollup: Rollup, sink_path: str, snapshot_root: str) -> int | None:
+    """Fold every partial written so far into a new snapshot; return its batch id.
+
+    The snapshot ``<snapshot_root>/upto=<N>`` holds the merged rollup of all
+    batches up to ``N`` (one row per key), so readers no longer re-aggregate
+    old partials.  Nothing is deleted: older snapshots and folded partials stay
+    until an operator removes them.  A batch replayed after the snapshot
+    rewrites its own partition with the same rows, which the snapshot already
+    covers, so nothing is counted twice.
+    """
     if not path_exists(spark, sink_path):
-        empty = spark.createDataFrame([], RAW_LOG_SCHEMA)
-        return rollup.partial(event_log(empty)).select(*rollup.columns)
-    partials = spark.read.parquet(sink_path)
-    return partials.groupBy(*rollup.keys).agg(*rollup.merge()).select(*rollup.columns)
+        return latest_snapshot(spark, snapshot_root)
+    newest = spark.read.parquet(sink_path).agg(F.max(BATCH_COLUMN)).first()[0]
+    previous = latest_snapshot(spark, snapshot_root)
+    if newest is None or (previous is not None and newest <= previous):
+        return previous
+    parts = spark.read.parquet(sink_path).where(F.col(BATCH_COLUMN) <= F.lit(newest))
+    if previous is not None:
+        parts = parts.where(F.col(BATCH_COLUMN) > F.lit(previous)).drop(BATCH_COLUMN).unionByName(
+            spark.read.parquet(f"{snapshot_root}/{SNAPSHOT_PREFIX}{previous}")
+        )
+    else:
+        parts = parts.drop(BATCH_COLUMN)
+    _merged(parts, rollup).write.parquet(f"{snapshot_root}/{SNAPSHOT_PREFIX}{newest}")
+    return int(newest)
 
 
 def run_available(

@@ -102,3 +102,25 @@ def test_stateful_stream_with_restart_equals_batch(spark, small_dir, landing, ro
     result = aggregates.current_stateful_result(spark, rollup, sink)
     batch = rollup.partial(event_log(raw_log(spark, small_dir))).select(*rollup.columns)
     assert _rows(result, rollup.columns) == _rows(batch, rollup.columns)
+
+
+def test_compaction_keeps_results_and_reads_newer_batches_only(spark, small_dir, landing):
+    rollup = aggregates.USER_SPENDING_DAILY
+    work = tempfile.mkdtemp(prefix="compact-")
+    sink, ck, snaps = f"{work}/sink", f"{work}/ck", f"{work}/snapshots"
+    query = aggregates.start_rollup(_stream(spark, landing), rollup, sink, ck)
+    _stop_after_first_batch(query)
+    first = aggregates.compact(spark, rollup, sink, snaps)
+    assert first is not None
+    assert aggregates.compact(spark, rollup, sink, snaps) == first
+    query = aggregates.start_rollup(_stream(spark, landing), rollup, sink, ck, available_now=True)
+    query.awaitTermination()
+    batch = rollup.partial(event_log(raw_log(spark, small_dir)))
+    batch = batch.groupBy(*rollup.keys).agg(*rollup.merge()).select(*rollup.columns)
+    with_snapshot = aggregates.current_result(spark, rollup, sink, snaps)
+    assert _rows(with_snapshot, rollup.columns) == _rows(batch, rollup.columns)
+    last = aggregates.compact(spark, rollup, sink, snaps)
+    assert last > first
+    assert _rows(aggregates.current_result(spark, rollup, sink, snaps), rollup.columns) == _rows(
+        batch, rollup.columns
+    )
