@@ -1,0 +1 @@
+"""DataFrame operators: aggregates, leaderboards, histograms, follow-up analyses."""

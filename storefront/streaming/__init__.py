@@ -1,0 +1 @@
+"""Structured Streaming jobs: continuously maintained rollups and file ingest."""
