@@ -359,3 +359,48 @@ def resent_rows(first: DataFrame, late: DataFrame, columns, grain: str = "day")
             "resent_share"
         ),
     )
+
+
+def hourly_profile(log: DataFrame) -> DataFrame:
+    """The five counts per hour of the day (0-23) over the whole log.
+
+    Rows with an unreadable time form the NULL hour.  One aggregation with at
+    most 25 groups, combined map-side.
+    """
+    return (
+        log.groupBy(F.hour("event_ts").alias("hour"))
+        .agg(*count_aggregates())
+        .select("hour", *COUNT_METRICS)
+    )
+
+
+def category_levels(log: DataFrame, grain: str = "month") -> DataFrame:
+    """Purchases per period at every level of the dotted category path.
+
+    A purchase with code ``a.b.c`` counts for ``a`` (level 1), ``a.b``
+    (level 2) and ``a.b.c`` (level 3).  Counts are purchase rows with a
+    product id, as in the popularity reports; codes compare exactly.  The
+    prefixes are generated inside the scan stage and aggregated once.
+    Columns: ``level, category_prefix``, the period, ``purchase_count``.
+    """
+    keys = period_columns(grain)
+    parts = F.split(F.col("category_code"), r"\.", -1)
+    bought = log.where(
+        (F.col("event_type") == F.lit("purchase")) & F.col("category_code").isNotNull()
+    ).select(*keys, "product_id", parts.alias("__parts"))
+    levels = bought.select(
+        *keys,
+        "product_id",
+        "__parts",
+        F.explode(F.sequence(F.lit(1), F.size("__parts"))).alias("level"),
+    ).select(
+        *keys,
+        "product_id",
+        "level",
+        F.array_join(F.slice("__parts", 1, F.col("level")), ".").alias("category_prefix"),
+    )
+    return (
+        levels.groupBy("level", "category_prefix", *keys)
+        .agg(F.count("product_id").alias("purchase_count"))
+        .select(F.col("level").cast("int").alias("level"), "category_prefix", *keys, "purchase_count")
+    )

@@ -75,6 +75,8 @@ QUERIES: dict[str, Query] = {
     "brand_turnover_monthly": jobs.brand_turnover_monthly,
     "late_delivery_impact_daily": jobs.late_delivery_impact_daily,
     "resent_rows_daily": jobs.resent_rows_daily,
+    "hourly_event_profile": jobs.hourly_event_profile,
+    "category_level_purchases_monthly": jobs.category_level_purchases_monthly,
     "notebook_findings": jobs.notebook_findings,
     # histograms
     "count_histogram_edges": jobs.count_histogram_edges,

@@ -795,3 +795,13 @@ def resent_rows_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     first = event_log(raw_log(spark, source_dir, SHOP_EVENTS))
     late = event_log(raw_log(spark, source_dir, LATE_EVENTS))
     return insights.resent_rows(first, late, LOG_COLUMNS, "day")
+
+
+def hourly_event_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five counts per hour of the day over the whole log."""
+    return insights.hourly_profile(_log(spark, source_dir))
+
+
+def category_level_purchases_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly purchases at every level of the dotted category path."""
+    return insights.category_levels(_log(spark, source_dir), "month")
