@@ -404,3 +404,51 @@ def category_levels(log: DataFrame, grain: str = "month") -> DataFrame:
         .agg(F.count("product_id").alias("purchase_count"))
         .select(F.col("level").cast("int").alias("level"), "category_prefix", *keys, "purchase_count")
     )
+
+
+def retention(log: DataFrame) -> DataFrame:
+    """Per first-activity month (cohort), its users active in each month.
+
+    A user's cohort is the first month with any readable event.  Users are
+    reduced to distinct (user, month) pairs first; the cohort is a minimum
+    over a window per user, whose partition holds one row per active month,
+    so even a user with a third of all events is a handful of rows.
+    Columns ``cohort, month, months_since, active_users``.
+    """
+    pairs = log.where(F.col("month").isNotNull()).select("user_id", "month").distinct()
+    w = Window.partitionBy("user_id")
+    with_cohort = pairs.withColumn("cohort", F.min("month").over(w))
+    since = F.months_between(F.to_date("month", "yyyy-MM"), F.to_date("cohort", "yyyy-MM")).cast("int")
+    return (
+        with_cohort.groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+        .select("cohort", "month", since.alias("months_since"), "active_users")
+    )
+
+
+def price_drift(log: DataFrame, grain: str = "month") -> DataFrame:
+    """Per product and period: lowest, highest and mean price, and events priced.
+
+    Over every event with a product id and a price; ``spread`` is the highest
+    minus the lowest price.
+    """
+    keys = period_columns(grain)
+    return (
+        log.where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+        .groupBy("product_id", *keys)
+        .agg(
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            F.avg("price").cast("decimal(22,6)").alias("mean_price"),
+            F.count(F.lit(1)).alias("events"),
+        )
+        .select(
+            "product_id",
+            *keys,
+            "min_price",
+            "max_price",
+            (F.col("max_price") - F.col("min_price")).alias("spread"),
+            "mean_price",
+            "events",
+        )
+    )

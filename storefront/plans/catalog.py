@@ -77,6 +77,8 @@ QUERIES: dict[str, Query] = {
     "resent_rows_daily": jobs.resent_rows_daily,
     "hourly_event_profile": jobs.hourly_event_profile,
     "category_level_purchases_monthly": jobs.category_level_purchases_monthly,
+    "user_retention_monthly": jobs.user_retention_monthly,
+    "price_drift_monthly": jobs.price_drift_monthly,
     "notebook_findings": jobs.notebook_findings,
     # histograms
     "count_histogram_edges": jobs.count_histogram_edges,

@@ -805,3 +805,13 @@ def hourly_event_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_level_purchases_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly purchases at every level of the dotted category path."""
     return insights.category_levels(_log(spark, source_dir), "month")
+
+
+def user_retention_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users of each first-activity month who are active in each month."""
+    return insights.retention(_log(spark, source_dir))
+
+
+def price_drift_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product and month: lowest, highest and mean price of its events."""
+    return insights.price_drift(_log(spark, source_dir), "month")
