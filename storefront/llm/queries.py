@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import chat_format, personal_data, url_rules
-from storefront.llm.common import table
+from storefront.llm import chat_format, packing, personal_data, token_files, url_rules
+from storefront.llm.common import table, tokenizer_path
+from storefront.session import work_path
 
 # URL rules of the crawl, and sites that serve nothing but advertising.
 CRAWL_RULES = (
@@ -60,3 +61,17 @@ def chat_digests(rows: DataFrame) -> DataFrame:
         F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def token_file_contents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents written to a token file and read back: their places, lengths and checksums."""
+    path = work_path(spark, "token-file")
+    documents = table(spark, source_dir, "documents")
+    token_files.write_tokens(documents, path, tokenizer_path("word_bpe_49k.json", tokenizer), end_id=1)
+    return token_files.read_tokens(spark, path).drop("ids")
+
+
+def packed_documents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of 1024 tokens: the place and checksum of every piece."""
+    documents = table(spark, source_dir, "documents")
+    return packing.pack_documents(documents, tokenizer_path("byte_bpe_50k.json", tokenizer), end_id=0).drop("ids")
