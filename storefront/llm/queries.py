@@ -6,10 +6,10 @@ tables and returns a DataFrame over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import chat_format, packing, personal_data, token_files, url_rules
+from storefront.llm import chat_format, language_id, packing, personal_data, token_files, top_scores, url_rules
 from storefront.llm.common import table, tokenizer_path
 from storefront.session import work_path
 
@@ -75,3 +75,24 @@ def packed_documents(spark: SparkSession, source_dir: str, tokenizer: str | None
     """All documents packed into training sequences of 1024 tokens: the place and checksum of every piece."""
     documents = table(spark, source_dir, "documents")
     return packing.pack_documents(documents, tokenizer_path("byte_bpe_50k.json", tokenizer), end_id=0).drop("ids")
+
+
+def held_out(key: Column) -> Column:
+    """Whether a document is kept apart from training, to measure classifiers."""
+    return F.crc32(key.cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learned from the texts and languages of those not held out."""
+    documents = table(spark, source_dir, "documents")
+    learned = language_id.fit(documents.filter(~held_out(F.col("doc_id"))))
+    out = documents.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
+    return language_id.predict(out, learned).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth embedding, in steps of 1/1024."""
+    rows = table(spark, source_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    whole = F.transform("vector", lambda x: F.floor(x * 1024))
+    rows = rows.withColumn("vector", F.when(top_scores.usable(F.col("vector")), whole))
+    return top_scores.top_scores(rows, F.col("vec_id") % 100 == 0, 10)
