@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import chat_format, language_id, packing, personal_data, token_files, top_scores, url_rules
+from storefront.llm import chat_format, language_id, packing, personal_data, quality, token_files, top_scores, url_rules
 from storefront.llm.common import table, tokenizer_path
 from storefront.session import work_path
 
@@ -96,3 +96,15 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     whole = F.transform("vector", lambda x: F.floor(x * 1024))
     rows = rows.withColumn("vector", F.when(top_scores.usable(F.col("vector")), whole))
     return top_scores.top_scores(rows, F.col("vec_id") % 100 == 0, 10)
+
+
+# Documents that score less are rejected.
+GOOD = 0.7
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of those not held out."""
+    documents = table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = table(spark, source_dir, "labels").filter(~held_out(F.col("doc_id")))
+    scored = quality.score(documents, quality.fit(documents, labels))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
