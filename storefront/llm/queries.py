@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import chat_format, language_id, near_duplicates, packing, personal_data, quality, token_files, top_scores, url_rules
+from storefront.llm import chat_format, decontamination, language_id, near_duplicates, packing, personal_data, quality, token_files, top_scores, url_rules
 from storefront.llm.common import table, tokenizer_path
 from storefront.session import work_path
 
@@ -113,3 +113,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document: 85 percent of the shingles of three words are shared."""
     return near_duplicates.near_duplicates(table(spark, source_dir, "documents"), words=3, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents that contain items of the benchmark, and which ones."""
+    return decontamination.leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
