@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.session import checkpoint_root
+
 # Largest small side, in rows, that is shipped to every executor.  Per-period
 # maxima hold one row per period, so a log spanning a century stays far below.
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -18,13 +20,17 @@ def broadcast_if_bounded(
 ) -> DataFrame:
     """Mark ``small`` for broadcast only after checking its row count.
 
-    The side is persisted so that the size check and the later join share one
-    computation; pass a ``cached`` list to collect it for release later.
+    The size check and the later join share one computation: the side is
+    persisted and added to ``cached`` for release later or, without such a
+    list, checkpointed, which leaves nothing to release.
     Above ``max_rows`` it is returned unmarked, and Spark plans a shuffle
     join (or adaptive execution re-plans at run time).
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached is not None:
+    if cached is None:
+        checkpoint_root(small.sparkSession)
+        small = small.checkpoint()
+    else:
+        small = small.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(small)
     if small.count() <= max_rows:
         return F.broadcast(small)

@@ -326,41 +326,6 @@ def delivery_comparison(first: DataFrame, late: DataFrame, grain: str = "day") -
     )
 
 
-def resent_rows(first: DataFrame, late: DataFrame, columns, grain: str = "day") -> DataFrame:
-    """Per period, how many rows of a late delivery repeat rows of the first one.
-
-    Rows compare on all ``columns`` (NULL equals NULL).  Each delivery is
-    first aggregated to one row per distinct content with its count, so a
-    large group of identical copies is one row before the join and copies are
-    never paired; a late row counts as re-sent up to the number of identical
-    first-delivery rows (a multiset intersection).  ``first`` and ``late``
-    are analysis views (with ``date``/``month``).  Columns: the period,
-    ``late_rows``, ``resent_rows``, ``resent_share``.
-    """
-    keys = period_columns(grain)
-    cols = list(columns)
-    a = first.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n_first"))
-    b = late.groupBy(*cols, *keys).agg(F.count(F.lit(1)).alias("__n_late"))
-    cond = [b[c].eqNullSafe(a[c]) for c in cols]
-    matched = b.join(a, cond, "left").select(
-        *[b[k] for k in keys],
-        b["__n_late"],
-        F.least(b["__n_late"], F.coalesce(a["__n_first"], F.lit(0))).alias("__resent"),
-    )
-    out = matched.groupBy(*keys).agg(
-        F.sum("__n_late").cast("bigint").alias("late_rows"),
-        F.sum("__resent").cast("bigint").alias("resent_rows"),
-    )
-    return out.select(
-        *keys,
-        "late_rows",
-        "resent_rows",
-        F.try_divide(F.col("resent_rows").cast("double"), F.col("late_rows").cast("double")).alias(
-            "resent_share"
-        ),
-    )
-
-
 def hourly_profile(log: DataFrame) -> DataFrame:
     """The five counts per hour of the day (0-23) over the whole log.
 

@@ -176,11 +176,12 @@ def approx_top_values(
     k: int,
     max_items_tracked: int,
     estimate: str,
-    buckets: int = 64,
+    buckets: int = 128,
 ) -> DataFrame:
     """Estimated ``k`` most frequent values of ``item`` from frequent-items sketches.
 
-    Values are hashed into ``buckets`` disjoint groups.  Each map task folds
+    NULL is a value like any other; its rows are counted exactly.  The others
+    are hashed into ``buckets`` disjoint groups.  Each map task folds
     its rows into one sketch per group (at most ``max_items_tracked``
     entries); the sketches of a group are merged by one task per group, so no
     task merges the sketches of the whole log.  Every group yields its own
@@ -203,7 +204,9 @@ def approx_top_values(
         F.col("__e.item").alias(item),
         F.col("__e.count").cast("double").alias(estimate),
     )
-    return top_k(candidates, [F.desc(estimate), F.asc(item)], k, [item, estimate])
+    missing = df.agg(F.count_if(F.col(item).isNull()).cast("double").alias(estimate)).where(F.col(estimate) > 0)
+    missing = missing.select(F.lit(None).cast(df.schema[item].dataType).alias(item), estimate)
+    return top_k(candidates.unionAll(missing), [F.desc(estimate), F.asc_nulls_last(item)], k, [item, estimate])
 
 
 def _period(grain: str) -> str:

@@ -75,6 +75,11 @@ QUERIES: dict[str, Query] = {
     "brand_turnover_monthly": jobs.brand_turnover_monthly,
     "late_delivery_impact_daily": jobs.late_delivery_impact_daily,
     "resent_rows_daily": jobs.resent_rows_daily,
+    "late_delivery_merge": jobs.late_delivery_merge,
+    "abandoned_carts": jobs.abandoned_carts,
+    "session_paths_daily": jobs.session_paths_daily,
+    "product_catalogue": jobs.product_catalogue,
+    "delivered_files_report_run": jobs.delivered_files_report_run,
     "hourly_event_profile": jobs.hourly_event_profile,
     "category_level_purchases_monthly": jobs.category_level_purchases_monthly,
     "user_retention_monthly": jobs.user_retention_monthly,

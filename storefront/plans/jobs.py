@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.events import count_aggregates, purchase_price, type_flags
 from storefront.functions.time import day_key, month_key, month_start, parse_event_time
-from storefront.operators import histograms, insights, metrics, rankings
+from storefront.operators import deliveries, histograms, insights, journeys, metrics, rankings
 from storefront.schema import COUNT_METRICS
 from storefront.session import checkpoint_root, use_utc, work_path
 from storefront.sources import reports
@@ -40,6 +40,9 @@ TOP_BRANDS = 20
 TOP_CATEGORIES = 10
 TOP_USERS = 10
 
+# The months of the log, columns of the position matrix whether or not they have purchases.
+LOG_MONTHS = ("2019-10", "2019-11", "2019-12", "2020-01", "2020-02", "2020-03", "2020-04")
+
 POPULAR_K = {"product_id": TOP_PRODUCTS, "brand": TOP_BRANDS, "category_code": TOP_CATEGORIES}
 
 
@@ -244,7 +247,7 @@ def always_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_rank_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Position by month matrix of each month's ranked top products."""
     ranked = _ranked_monthly(_log(spark, source_dir), "product_id")
-    return insights.rank_matrix(ranked, "product_id")
+    return insights.rank_matrix(ranked, "product_id", LOG_MONTHS)
 
 
 # -------------------------------------------------------------- leaderboards
@@ -308,11 +311,6 @@ def top_spenders_overall(spark: SparkSession, source_dir: str) -> DataFrame:
     return rankings.top_spenders(metrics.spending(_log(spark, source_dir), "all"), TOP_USERS)
 
 
-def _sketch_buckets(spark: SparkSession) -> int:
-    """One sketch group per shuffle partition (sized for the input), 64 to 4096."""
-    return min(4096, max(64, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
 def approx_top_products_overall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated 50 most purchased products from frequent-items sketches."""
     buys = metrics.purchases(_log(spark, source_dir)).where(F.col("product_id").isNotNull())
@@ -322,7 +320,6 @@ def approx_top_products_overall(spark: SparkSession, source_dir: str) -> DataFra
         TOP_PRODUCTS,
         1 << 16,
         "est_count",
-        buckets=_sketch_buckets(spark),
     )
 
 
@@ -335,7 +332,6 @@ def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
         TOP_USERS,
         1 << 16,
         "est_events",
-        buckets=_sketch_buckets(spark),
     )
 
 
@@ -651,7 +647,7 @@ def _streamed(spark: SparkSession, source_dir: str, rollup_name: str) -> DataFra
 
     use_utc(spark)
     rollup = getattr(aggregates, rollup_name)
-    stream = aggregates.log_stream(spark, source_dir, f"{SHOP_EVENTS}.parquet")
+    stream = aggregates.table_stream(spark, source_dir, f"{SHOP_EVENTS}.parquet")
     root = work_path(spark, "stream", rollup.name)
     return aggregates.run_available(spark, stream, rollup, f"{root}/sink", f"{root}/checkpoint")
 
@@ -788,13 +784,47 @@ def late_delivery_impact_daily(spark: SparkSession, source_dir: str) -> DataFram
 
 def resent_rows_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day of the late delivery, its rows and how many repeat first-delivery rows."""
-    from storefront.schema import LOG_COLUMNS
-    from storefront.sources.tables import event_log
+    use_utc(spark)
+    return deliveries.resent_rows(raw_log(spark, source_dir, SHOP_EVENTS), raw_log(spark, source_dir, LATE_EVENTS))
+
 
+def late_delivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log with the late delivery merged in; rows it merely re-sends stay single."""
+    return deliveries.merge(raw_log(spark, source_dir, SHOP_EVENTS), raw_log(spark, source_dir, LATE_EVENTS))
+
+
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products left in users' carts at the end of the log, for reminders."""
     use_utc(spark)
-    first = event_log(raw_log(spark, source_dir, SHOP_EVENTS))
-    late = event_log(raw_log(spark, source_dir, LATE_EVENTS))
-    return insights.resent_rows(first, late, LOG_COLUMNS, "day")
+    return journeys.abandoned_carts(raw_log(spark, source_dir))
+
+
+def session_paths_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, how often each sequence of event types is a whole session."""
+    use_utc(spark)
+    return journeys.session_paths(raw_log(spark, source_dir))
+
+
+def product_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Master list of products with their latest known attributes."""
+    use_utc(spark)
+    return journeys.product_catalogue(raw_log(spark, source_dir))
+
+
+def delivered_files_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The batch job on delivered CSV files: all 37 reports, with the row count and total of each.
+
+    Broken lines are kept in a quarantine table beside the reports.
+    """
+    from storefront.plans.runner import run_store_reports
+    from storefront.sources.csv_log import parse_lines
+    from storefront.sources.ingest import write_by_file
+    from storefront.sources.tables import event_log
+
+    root = work_path(spark, "delivered-reports")
+    rows, quarantine = parse_lines(_log_lines(spark, source_dir))
+    write_by_file(quarantine, f"{root}/quarantine")
+    return run_store_reports(spark, event_log(rows.drop("file_name", "line_no")), f"{root}/reports", totals=True)
 
 
 def hourly_event_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from storefront.plans.suites import (
     purchase_suite,
     report_rollup,
 )
+from storefront.schema import COUNT_METRICS
 from storefront.session import path_exists, use_utc
 from storefront.sources.reports import read_report, write_report
 from storefront.sources.tables import event_log
@@ -55,6 +56,7 @@ def write_reports(
     output_root: str,
     mode: str = "errorifexists",
     parallelism: int = 8,
+    totals: bool = False,
 ) -> DataFrame:
     """Write each report to ``<output_root>/<name>``, several at a time.
 
@@ -71,7 +73,7 @@ def write_reports(
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(one, list(reports)))
-    return stored_row_counts(spark, {n: reports[n].schema for n in reports}, root)
+    return stored_row_counts(spark, {n: reports[n].schema for n in reports}, root, totals)
 
 
 def check_outputs(
@@ -89,26 +91,39 @@ def check_outputs(
     return states
 
 
-def stored_row_counts(spark: SparkSession, schemas: dict, output_root: str) -> DataFrame:
-    """``(report, rows)`` counted from the stored report folders.
+def measure(columns: Sequence[str]) -> str:
+    """The column of a report that its total adds up."""
+    if set(COUNT_METRICS) <= set(columns):
+        return "num_events"
+    known = ("count", "spending", "turnover", "purchase_count", "null_count", *COUNT_METRICS)
+    return next(c for c in columns if c in known)
+
+
+def stored_row_counts(spark: SparkSession, schemas: dict, output_root: str, totals: bool = False) -> DataFrame:
+    """``(report, rows)`` counted from the stored report folders, and ``total`` on request.
 
     One lazy union: the counts of all reports run as one action.
     """
     parts = [
-        read_report(spark, f"{output_root}/{name}", schema).agg(
-            F.count(F.lit(1)).alias("rows")
-        ).select(F.lit(name).alias("report"), F.col("rows"))
+        read_report(spark, f"{output_root}/{name}", schema)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            *([F.sum(measure(schema.names)).cast("decimal(28,2)").alias("total")] if totals else []),
+        )
+        .select(F.lit(name).alias("report"), "*")
         for name, schema in schemas.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_log(spark: SparkSession, paths: Sequence[str] | str, fmt: str = "parquet") -> DataFrame:
+def read_log(
+    spark: SparkSession, paths: Sequence[str] | str, fmt: str = "parquet", quarantine_path: str | None = None
+) -> DataFrame:
     """Read every input path of the log into its analysis view.
 
     ``parquet`` inputs are read as one relation (columns matched by name);
-    ``csv`` inputs are delivered CSV files parsed by their own headers, with
-    broken lines left out.
+    ``csv`` inputs are delivered CSV files parsed by their own headers; broken
+    lines are left out, and kept in the table ``quarantine_path`` if it is given.
     """
     use_utc(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -116,10 +131,13 @@ def read_log(spark: SparkSession, paths: Sequence[str] | str, fmt: str = "parque
         return event_log(spark.read.parquet(*paths))
     if fmt == "csv":
         from storefront.sources.csv_log import parse_lines
+        from storefront.sources.ingest import write_by_file
         from storefront.sources.lines import read_delivery
 
         lines, heads = read_delivery(spark, paths, _common_root(paths))
-        rows, _ = parse_lines(lines, heads)
+        rows, quarantine = parse_lines(lines, heads)
+        if quarantine_path:
+            write_by_file(quarantine, quarantine_path)
         return event_log(rows.drop("file_name", "line_no"))
     raise ValueError(f"unsupported log format {fmt!r}")
 
@@ -142,6 +160,7 @@ def run_store_reports(
     mode: str = "errorifexists",
     only: Sequence[str] | None = None,
     parallelism: int = 8,
+    totals: bool = False,
 ) -> DataFrame:
     """Build and write every event and purchase report of ``log``.
 
@@ -186,7 +205,7 @@ def run_store_reports(
         with ThreadPoolExecutor(max_workers=max(1, len(fill))) as pool:
             list(pool.map(lambda df: df.count(), fill))
         counts = write_reports(
-            spark, {n: reports[n] for n in wanted}, output_root, mode, parallelism
+            spark, {n: reports[n] for n in wanted}, output_root, mode, parallelism, totals
         )
     finally:
         for df in cached:

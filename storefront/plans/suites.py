@@ -111,10 +111,13 @@ def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
     if user_day is None:
         user_day = report_rollup(log)
     cached: list[DataFrame] = []
-    daily = metrics.roll_up_counts(user_day, "day")
+    # Each grain is aggregated once and feeds all its reports.
+    level = StorageLevel.MEMORY_AND_DISK
+    daily = metrics.roll_up_counts(user_day, "day").persist(level)
     monthly = metrics.roll_up_counts(daily, "month")
     total = metrics.roll_up_counts(monthly, "all")
-    user_month = metrics.roll_up_counts(user_day, "month", by=["user_id"])
+    user_month = metrics.roll_up_counts(user_day, "month", by=["user_id"]).persist(level)
+    cached += [daily, user_month]
     user_total = metrics.roll_up_counts(user_day, "all", by=["user_id"])
 
     reports: dict[str, DataFrame] = {
@@ -172,12 +175,14 @@ def purchase_suite(
     bought = user_day.where(F.col("num_purchases") > 0).select(
         "user_id", "date", F.date_format("date", "yyyy-MM").alias("month"), "spending"
     )
-    daily = bought.groupBy("date").agg(F.sum("spending").cast(money).alias("turnover"))
+    level = StorageLevel.MEMORY_AND_DISK
+    daily = bought.groupBy("date").agg(F.sum("spending").cast(money).alias("turnover")).persist(level)
     monthly = bought.groupBy("month").agg(F.sum("spending").cast(money).alias("turnover"))
     total = bought.agg(F.sum("spending").cast(money).alias("turnover"))
     user_month = bought.groupBy("user_id", "month").agg(
         F.sum("spending").cast(money).alias("spending")
-    )
+    ).persist(level)
+    cached += [daily, user_month]
     user_total = bought.groupBy("user_id").agg(F.sum("spending").cast(money).alias("spending"))
     reports: dict[str, DataFrame] = {
         "turnoverAggByDay": daily.select("turnover", "date"),
@@ -211,6 +216,6 @@ def purchase_suite(
         reports[f"mostPopular{label}"] = (
             rankings.top_values(overall, d, POPULAR_K[d]).orderBy("position").select("purchase_count", d)
         )
-    nulls = user_day.agg(*[F.sum(f"null_{d}").cast("bigint").alias(d) for d in DIMENSIONS])
+    nulls = user_day.agg(*[F.coalesce(F.sum(f"null_{d}"), F.lit(0)).cast("bigint").alias(d) for d in DIMENSIONS])
     reports["nullCounts"] = nulls.unpivot([], list(DIMENSIONS), "dimension", "null_count")
     return Suite(reports, cached)

@@ -34,6 +34,8 @@ def write_report(
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", header).option("nullValue", "")
+        # Spaces around a text belong to it.
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     writer.save(path)
 
 

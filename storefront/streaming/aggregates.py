@@ -86,6 +86,10 @@ PURCHASE_COUNTS_MONTHLY = Rollup(
 )
 
 
+# Files are read however old they are: the source skips older ones than this.
+ANY_AGE = "36500d"
+
+
 def log_stream(
     spark: SparkSession,
     folder: str,
@@ -93,12 +97,21 @@ def log_stream(
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """The raw log files landing in ``folder`` as a stream, in file order."""
-    reader = spark.readStream.schema(RAW_LOG_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(RAW_LOG_SCHEMA).option("pathGlobFilter", file_glob).option("maxFileAge", ANY_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_batch))
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """The log table ``name`` in ``folder`` as a stream, be it a file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return log_stream(spark, f"{folder}/{name}", max_files_per_batch=max_files_per_batch)
+    return log_stream(spark, folder, name, max_files_per_batch)
+
+
 def batch_writer(rollup: Rollup, sink_path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function storing one batch's partial rollup idempotently."""
 

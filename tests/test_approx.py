@@ -44,4 +44,4 @@ def test_approx_most_active_users(spark, request, folder):
     d = request.getfixturevalue(folder)
     exact = shop_log(spark, d).groupBy("user_id").agg(F.count("event_type").alias("n")).collect()
     est = QUERIES["approx_most_active_users"](spark, d).collect()
-    _check(est, [(r[0], r[1]) for r in exact if r[0] is not None], 10, "est_events", "user_id")
+    _check(est, [(r[0], r[1]) for r in exact], 10, "est_events", "user_id")
