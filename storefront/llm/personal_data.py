@@ -42,7 +42,7 @@ CONTEXT_CHARS = 40
 START_SCORES = {"email": 0.9, "ip": 0.8, "card": 0.9, "phone": 0.8, "iban": 0.9, "ssn": 0.4}
 FOR, AGAINST, THRESHOLD = 0.3, -0.3, 0.6
 
-_BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
 def luhn(digits: Column) -> Column:
