@@ -69,12 +69,19 @@ def passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first[:-1], sizes) + place // PASSAGE, first
 
 
-def sums(rows: np.ndarray, group: np.ndarray, count: int) -> np.ndarray:
-    """Sums of ``rows`` by ascending ``group``, zero for groups without rows."""
-    out = np.zeros((count, rows.shape[1]), np.float32)
+def sums(table: np.ndarray, rows: np.ndarray, group: np.ndarray, count: int) -> np.ndarray:
+    """Sums of the given rows of ``table`` by ascending ``group``, zero for groups without rows."""
+    out = np.zeros((count, table.shape[1]), np.float32)
     if len(rows):
         starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        out[group[starts]] = np.add.reduceat(rows, starts, axis=0)
+        sizes = np.diff(np.append(starts, len(rows)))
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[order], sizes[order]
+        total = table[rows[starts]]
+        for i in range(1, int(sizes[0])):  # the i-th row of every group that has one
+            n = int(np.searchsorted(-sizes, -i))
+            total[:n] += table[rows[starts[:n] + i]]
+        out[group[starts]] = total
     return out
 
 
@@ -174,9 +181,9 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
     def product(total: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> None:
         at, term = kept.find(words)
         passage, first = passages(bounds)
-        rows = sums(start[term], passage[at], int(first[-1]))
+        rows = sums(start, term, passage[at], int(first[-1]))
         order = np.argsort(term, kind="stable")
-        total += sums(rows[passage[at][order]], term[order], len(total))
+        total += sums(rows, passage[at][order], term[order], len(total))
 
     corpus = _per_task(documents, kept, rank, product)
     own = np.zeros_like(corpus)
@@ -197,7 +204,7 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
             at, term = kept.find(words)
             passage, first = passages(bounds)
             count = int(first[-1])
-            rows = sums(space[term], passage[at], count)
+            rows = sums(space, term, passage[at], count)
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
             windows = rows.copy()
             for i in range(1, SPAN):
