@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from storefront.llm.tokens import Encoder, text_chunks
+from storefront.llm.tokens import encoder, text_chunks
 
 LINEAR, QUADRATIC = 1.0, 1.0 / 2048
 
@@ -71,12 +71,12 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, limit: int
         raise ValueError("limit must be a power of two")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        tokens = encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 40
         for batch in batches:
             keys = batch.column("doc_id")
             for first, texts in text_chunks(batch.column("text")):
-                ids, counts = encoder.encode(texts)
+                ids, counts = tokens.encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 counts = counts + 1
                 starts = np.cumsum(counts) - counts

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm.tokens import Encoder, text_chunks
+from storefront.llm.tokens import encoder, text_chunks
 
 BLOCK, FIT = 256, 0.9
 
@@ -95,7 +95,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        tokens = encoder(tokenizer)
         shard, before = TaskContext.get().partitionId(), 0
         parts, docs, sizes, held = [], [], [], 0
 
@@ -108,7 +108,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
         for batch in batches:
             keys = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for first, texts in text_chunks(batch.column("text")):
-                ids, counts = encoder.encode(texts)
+                ids, counts = tokens.encode(texts)
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 counts, at = counts + 1, 0
                 ends = np.cumsum(counts)

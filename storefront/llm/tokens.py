@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 WIDE_SPACE = "\u0085   -     　"
 
 # Bytes of text taken at a time, distinct pieces per call of the tokenizer, and pieces remembered.
-CHUNK_BYTES, CALL_PIECES, KEPT_PIECES = 8 << 20, 20_000, 400_000
+CHUNK_BYTES, CALL_PIECES, KEPT_PIECES = 4 << 20, 20_000, 500_000
 
 # Kinds of bytes: 1 white space, 2 ASCII letters, 3 ASCII marks; 0 all others and the apostrophe ('s, 't).
 _KIND = np.zeros(256, np.uint8)
@@ -66,9 +67,6 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([f"[{WIDE_SPACE}]", *special])
-        self._forget()
-
-    def _forget(self) -> None:
         self.known, self.ids, self.sizes = {}, np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -103,22 +101,35 @@ class Encoder:
         if not len(pieces):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         coded = pieces.dictionary_encode()
-        place = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        lengths = self.sizes[place]
+        place, known, sizes = self._places(coded.dictionary.to_pylist())
+        place = place[coded.indices.to_numpy()]
+        lengths = sizes[place]
         done = np.append(0, np.cumsum(lengths))
         ends = np.append(0, np.cumsum(counts))
-        return self.ids[gather((np.cumsum(self.sizes) - self.sizes)[place], lengths)], np.diff(done[ends])
+        return known[gather((np.cumsum(sizes) - sizes)[place], lengths)], np.diff(done[ends])
+
+    def _places(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the ids of each piece are in a list of ids, that list, and the number of ids in each place.
 
-    def _places(self, pieces: list[str]) -> np.ndarray:
-        """Where the ids of each piece are among those remembered."""
-        if len(self.known) + len(pieces) > KEPT_PIECES:
-            self._forget()
-        new = [p for p in pieces if p not in self.known]
+        The first `KEPT_PIECES` pieces, among them the frequent ones, are remembered.
+        """
+        place = np.fromiter((self.known.get(p, -1) for p in pieces), np.int64, len(pieces))
+        missing = np.flatnonzero(place < 0)
+        place[missing] = len(self.sizes) + np.arange(len(missing))
+        new = [pieces[i] for i in missing]
         ids, sizes = [self.ids], [self.sizes]
         for i in range(0, len(new), CALL_PIECES):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new[i : i + CALL_PIECES], add_special_tokens=False)]
             sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
-        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        ids, sizes = np.concatenate(ids), np.concatenate(sizes)
+        if len(sizes) <= KEPT_PIECES:
+            self.known.update(zip(new, place[missing].tolist()))
+            self.ids, self.sizes = ids, sizes
+        return place, ids, sizes
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The encoder of a file, kept with the pieces it remembers for a worker's next tasks."""
+    return Encoder(path)
