@@ -22,6 +22,9 @@ UNKNOWN = "und"
 # and keeps so many bytes as the language's dictionary.
 FIT_TEXTS, FIT_CHARS, DICTIONARY_BYTES = 400, 2000, 48 << 10
 
+# Parts of a language's rows when texts are chosen.
+PARTS = 64
+
 # Texts are compressed in pieces of so many bytes, lest a long text becomes its own dictionary.
 PIECE_BYTES, LEVEL = 4096, 6
 
@@ -43,8 +46,11 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     Uses up to `FIT_TEXTS` rows of each language, chosen by a hash of ``key``.
     """
     known = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    picked = known.select(key, lang).withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= FIT_TEXTS)
+    # Ranked in parts first, since one task ranks all that is left of a language.
+    picked = known.select(key, F.col(lang).alias("_lang"), F.xxhash64(key).alias("_hash"))
+    for part in (F.pmod(F.xxhash64("_hash"), F.lit(PARTS)), F.lit(0)):
+        order = Window.partitionBy("_lang", part).orderBy("_hash", key)
+        picked = picked.withColumn("_place", F.row_number().over(order)).filter(F.col("_place") <= FIT_TEXTS)
     start = F.pmod(F.xxhash64(key), F.greatest(F.length(text) - FIT_CHARS, F.lit(1))).cast("int") + 1
     rows = known.join(F.broadcast(picked.select(key).distinct()), key).select(lang, F.substring(F.col(text), start, F.lit(FIT_CHARS)), key)
     texts: dict[str, bytes] = {}
