@@ -8,6 +8,8 @@ needs no trip through report files or the driver.  Inputs are small rollups
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -282,7 +284,8 @@ def turnover_ranking(log: DataFrame, dim: str, grain: str = "month") -> DataFram
 
     ``rank`` is 1 + the number of values of the period with a strictly higher
     turnover (ties share a rank); NULL turnover ranks last.  Every value is
-    returned.
+    returned.  Values are ranked within bands of similar turnover, behind the
+    values of all higher bands, so no task sorts a whole period.
     """
     keys = period_columns(grain)
     money = (
@@ -290,8 +293,21 @@ def turnover_ranking(log: DataFrame, dim: str, grain: str = "month") -> DataFram
         .groupBy(*keys, dim)
         .agg(F.sum("price").alias("turnover"))
     )
-    w = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("turnover"))
-    return money.select(*keys, dim, "turnover", F.rank().over(w).alias("rank"))
+    # A band is the number of digits before the point and the first two of them.
+    whole = F.floor("turnover").cast("string")
+    band = F.when(F.col("turnover") >= 0, F.length(whole) * 100 + F.left(whole, F.lit(2)).cast("int"))
+    money = money.withColumn("__band", F.coalesce(band, F.when(F.col("turnover") < 0, -1), F.lit(-2)))
+    higher = Window.partitionBy(*keys).orderBy(F.desc("__band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = money.groupBy(*keys, "__band").agg(F.count("*").alias("__n"))
+    bands = bands.select(
+        *[F.col(k).alias(f"__{k}") for k in keys],
+        F.col("__band").alias("__of"),
+        F.coalesce(F.sum("__n").over(higher), F.lit(0)).alias("__before"),
+    )
+    within = Window.partitionBy(*keys, "__band").orderBy(F.desc_nulls_last("turnover"))
+    ranked = money.withColumn("__rank", F.rank().over(within))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys], F.col("__band") == F.col("__of"))
+    return ranked.join(bands, same).select(*keys, dim, "turnover", (F.col("__before") + F.col("__rank")).cast("int").alias("rank"))
 
 
 def delivery_comparison(first: DataFrame, late: DataFrame, grain: str = "day") -> DataFrame:

@@ -10,9 +10,7 @@ stored.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.events import count_aggregates, purchase_price, type_flags
@@ -349,12 +347,8 @@ def _board_rollup(log: DataFrame) -> DataFrame:
     )
 
 
-def _boards_of(rollup: DataFrame) -> tuple[DataFrame, DataFrame]:
-    events = rankings.period_leaders(rollup, "date", ["num_events"]).select("user_id", "date", "value")
-    spend = rankings.period_leaders(
-        rollup.where(F.col("purchases") > 0), "date", ["spending"]
-    ).select("user_id", "date", "value")
-    return events, spend
+def _events_board(rollup: DataFrame) -> DataFrame:
+    return rankings.period_leaders(rollup, "date", ["num_events"]).select("user_id", "date", "value")
 
 
 def _leader_boards(log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -363,7 +357,10 @@ def _leader_boards(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both boards come from one user-by-day rollup (typed events, purchase
     sum, purchase rows), stored once, so the log is scanned once for both.
     """
-    return _boards_of(_board_rollup(log))
+    rollup = _board_rollup(log)
+    return _events_board(rollup), rankings.period_leaders(
+        rollup.where(F.col("purchases") > 0), "date", ["spending"]
+    ).select("user_id", "date", "value")
 
 
 def leader_win_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -389,13 +386,13 @@ def record_holders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_best_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily events leader rows equal to the focus user's best leading count."""
-    events, _ = _leader_boards(_log(spark, source_dir))
+    events = _events_board(_stored_rollup(metrics.event_counts(_log(spark, source_dir), "day", by=["user_id"])))
     return insights.matching_best(events, "value", FOCUS_USER_ID)
 
 
 def user_leader_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The days on which the focus user led the daily events board."""
-    events, _ = _leader_boards(_log(spark, source_dir))
+    events = _events_board(_stored_rollup(metrics.event_counts(_log(spark, source_dir), "day", by=["user_id"])))
     return insights.user_rows(events, FOCUS_USER_ID)
 
 
@@ -675,88 +672,18 @@ def streaming_purchase_counts_monthly(spark: SparkSession, source_dir: str) -> D
 # ------------------------------------------------------------------ findings
 
 
-def _finding(df: DataFrame, finding: str, subject, period, value) -> DataFrame:
-    return df.select(
-        F.lit(finding).alias("finding"),
-        subject.cast("string").alias("subject"),
-        period.cast("date").alias("period"),
-        value.cast("double").alias("value"),
-    )
-
-
 def notebook_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The follow-up findings of the reports, one row per stated fact.
 
-    ``finding`` names the question, ``subject`` what it is about (a metric,
-    an event type, a user, a product), ``period`` the day or month it refers
-    to, ``value`` the number behind it:
-
-    * ``peak`` – the day or days each daily metric peaks;
-    * ``largest_surge`` / ``largest_drop`` – the biggest relative day-over-day
-      rise and fall of each daily metric;
-    * ``event_share`` – each event type's share of the four types;
-    * ``most_days_led_events`` / ``most_days_led_spending`` – the user or users
-      who led the daily boards most often;
-    * ``record_events`` / ``record_spending`` – the all-time daily records;
-    * ``busiest_user_per_minute`` – the highest one-day event rate per minute;
-    * ``always_top_product`` – products in the monthly top 50 of every month.
-
-    Three stored rollups feed everything: the daily counts and turnover, the
-    user-by-day rollup of the leaderboards, and the monthly product ranking.
+    The reports behind them are written first, and everything is computed from
+    the stored reports; see :func:`storefront.plans.findings.stored_findings`.
     """
-    log = _log(spark, source_dir)
-    daily = _stored_rollup(insights.overview(log, "day"))
-    wide = daily.where(F.col("date").isNotNull()).select(
-        "date",
-        F.col("num_purchases").alias("__purchases"),
-        *[F.col(m).cast(insights.SERIES_VALUE_TYPE).alias(m) for m in SERIES_METRICS],
-    )
-    series = (
-        wide.unpivot(["date", "__purchases"], list(SERIES_METRICS), "metric", "value")
-        .where((F.col("metric") != F.lit("turnover")) | (F.col("__purchases") > 0))
-        .select("metric", "date", "value")
-    )
-    peak = insights.peaks(series)
-    change = insights.daily_change(series).where(F.col("change").isNotNull())
-    w = Window.partitionBy("metric")
-    change = change.withColumn("hi", F.max("change").over(w)).withColumn("lo", F.min("change").over(w))
-    surges = change.where(F.col("change") == F.col("hi"))
-    drops = change.where((F.col("change") == F.col("lo")) & (F.col("lo") < 0))
-    share = insights.event_mix(metrics.roll_up_counts(daily, "all"))
-    board_rollup = _board_rollup(log)
-    events, spend = _boards_of(board_rollup)
-    parts = [
-        _finding(peak, "peak", F.col("metric"), F.col("date"), F.col("value")),
-        _finding(surges, "largest_surge", F.col("metric"), F.col("date"), F.col("change")),
-        _finding(drops, "largest_drop", F.col("metric"), F.col("date"), F.col("change")),
-        _finding(share, "event_share", F.col("event_type"), F.lit(None), F.col("share")),
-    ]
-    for board, name in ((events, "events"), (spend, "spending")):
-        most = insights.record_rows(insights.win_counts(board), "wins")
-        parts.append(
-            _finding(most, f"most_days_led_{name}", F.col("user_id"), F.lit(None), F.col("wins"))
-        )
-        rec = insights.record_rows(board, "value")
-        parts.append(
-            _finding(rec, f"record_{name}", F.col("user_id"), F.col("date"), F.col("value"))
-        )
-    rate = insights.activity_rate(board_rollup)
-    parts.append(
-        _finding(
-            insights.record_rows(rate, "events_per_minute"),
-            "busiest_user_per_minute",
-            F.col("user_id"),
-            F.lit(None),
-            F.col("events_per_minute"),
-        )
-    )
-    ranked = _stored_rollup(_ranked_monthly(log, "product_id"))
-    steady = insights.always_ranked(ranked, "product_id")
-    parts.append(
-        _finding(steady, "always_top_product", F.col("product_id"), F.lit(None), F.col("months_ranked"))
-    )
-    return reduce(DataFrame.unionByName, parts)
+    from storefront.plans.findings import ALL_FINDINGS, REPORTS, stored_findings
+    from storefront.plans.runner import run_store_reports
 
+    root = work_path(spark, "findings")
+    run_store_reports(spark, _log(spark, source_dir), root, only=list(REPORTS))
+    return stored_findings(spark, root, ALL_FINDINGS)
 
 
 # ------------------------------------------------------------ more analyses

@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefront.operators import metrics
 from storefront.plans.suites import (
     event_report_names,
     event_suite,
@@ -33,7 +34,7 @@ from storefront.plans.suites import (
     report_rollup,
 )
 from storefront.schema import COUNT_METRICS
-from storefront.session import path_exists, use_utc
+from storefront.session import checkpoint_root, path_exists, use_utc
 from storefront.sources.reports import read_report, write_report
 from storefront.sources.tables import event_log
 
@@ -161,6 +162,7 @@ def run_store_reports(
     only: Sequence[str] | None = None,
     parallelism: int = 8,
     totals: bool = False,
+    changes: bool = False,
 ) -> DataFrame:
     """Build and write every event and purchase report of ``log``.
 
@@ -169,7 +171,8 @@ def run_store_reports(
     run small size checks while they are built, then read them from the
     cache.  ``only`` restricts the run to some report names.  Returns
     ``(report, rows)`` per report, in catalogue order, counted from the
-    stored reports.
+    stored reports; with ``changes`` (for ``overwrite``), also how many rows
+    were ``added`` to and ``removed`` from each.
     """
     use_utc(spark)
     wanted = [n for n in event_report_names() + purchase_report_names() if only is None or n in only]
@@ -180,7 +183,7 @@ def run_store_reports(
     try:
         reports: dict[str, DataFrame] = {}
         level = StorageLevel.MEMORY_AND_DISK
-        user_day = report_rollup(log).persist(level)
+        user_day = report_rollup(log if need_events else metrics.purchases(log)).persist(level)
         rollups = [user_day]
         popularity = None
         if need_buys:
@@ -193,7 +196,7 @@ def run_store_reports(
         def build(kind: str):
             if kind == "events":
                 return event_suite(log, user_day)
-            return purchase_suite(log, user_day, popularity)
+            return purchase_suite(log, user_day, popularity, None if need_events else metrics.null_counts(log))
 
         kinds = (["events"] if need_events else []) + (["purchases"] if need_buys else [])
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -201,16 +204,48 @@ def run_store_reports(
         for suite in suites:
             cached += suite.cached
             reports.update(suite.reports)
-        fill = [df for suite in suites for df in suite.fill]
+        fill = [df for suite in suites for names, df in suite.fill if set(names) & set(wanted)]
         with ThreadPoolExecutor(max_workers=max(1, len(fill))) as pool:
             list(pool.map(lambda df: df.count(), fill))
+        schemas = {n: reports[n].schema for n in wanted}
+        if changes:
+            checkpoint_root(spark)
+            former = stored_rows(spark, schemas, output_root).checkpoint(eager=True)
         counts = write_reports(
             spark, {n: reports[n] for n in wanted}, output_root, mode, parallelism, totals
         )
     finally:
         for df in cached:
             df.unpersist()
-    return counts
+    return changed_rows(former, stored_rows(spark, schemas, output_root), wanted) if changes else counts
+
+
+def stored_rows(spark: SparkSession, schemas: dict, output_root: str) -> DataFrame:
+    """All rows of the stored reports as text: ``(report, row)``."""
+    root = output_root.rstrip("/")
+    parts = [
+        read_report(spark, f"{root}/{name}", schema).select(F.lit(name).alias("report"), F.to_json(F.struct("*")).alias("row"))
+        for name, schema in schemas.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def changed_rows(former: DataFrame, current: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per report its ``rows`` now, and those ``added`` and ``removed`` since; equal rows cancel one by one."""
+    both = current.withColumn("step", F.lit(1)).unionByName(former.withColumn("step", F.lit(-1)))
+    net = both.groupBy("report", "row").agg(F.sum("step").alias("more"), F.count_if(F.col("step") > 0).alias("now"))
+    sums = {"rows": F.col("now"), "added": F.greatest("more", F.lit(0)), "removed": F.greatest(-F.col("more"), F.lit(0))}
+    found = net.groupBy("report").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    all_ = current.sparkSession.createDataFrame([(n,) for n in names], "report string")
+    return all_.join(found, "report", "left").na.fill(0)
+
+
+def refresh_store_reports(spark: SparkSession, log: DataFrame, output_root: str) -> DataFrame:
+    """Replace stored reports by those of a grown ``log``: ``(report, rows, added, removed)``.
+
+    Fails before it changes anything if a report is missing.
+    """
+    return run_store_reports(spark, log, output_root, mode="overwrite", changes=True)
 
 
 def run_suite(

@@ -53,11 +53,11 @@ METRIC_LABELS = [(metric_name(t), TYPE_LABELS[t]) for t in EVENT_TYPES] + [
 @dataclass
 class Suite:
     """Reports of a suite, the tables it cached (to release later) and the
-    cached tables worth filling before the reports are written."""
+    cached tables worth filling before the reports that read them are written."""
 
     reports: dict[str, DataFrame]
     cached: list[DataFrame] = field(default_factory=list)
-    fill: list[DataFrame] = field(default_factory=list)
+    fill: list[tuple[list[str], DataFrame]] = field(default_factory=list)
 
 
 def event_report_names() -> list[str]:
@@ -152,19 +152,22 @@ def event_suite(log: DataFrame, user_day: DataFrame | None = None) -> Suite:
             .orderBy("position")
             .select(F.col("value").alias(metric), "user_id")
         )
-    return Suite(reports, cached, groups)
+    names = event_report_names()[3:]  # five for each of the groups, in their order
+    return Suite(reports, cached, [(names[5 * i : 5 * i + 5], df) for i, df in enumerate(groups)])
 
 
 def purchase_suite(
     log: DataFrame,
     user_day: DataFrame | None = None,
     popularity: DataFrame | None = None,
+    audit: DataFrame | None = None,
 ) -> Suite:
     """The 13 purchase reports and the missing-attribute audit.
 
     ``user_day`` is the (persisted) :func:`report_rollup` and ``popularity``
     the (persisted) :func:`popularity_rollup` of ``log``.  A user and day
-    with purchases is a rollup row with ``num_purchases > 0``.
+    with purchases is a rollup row with ``num_purchases > 0``.  ``audit`` holds
+    the missing-attribute counts if ``user_day`` covers purchases only.
     """
     if user_day is None:
         user_day = report_rollup(log)
@@ -216,6 +219,8 @@ def purchase_suite(
         reports[f"mostPopular{label}"] = (
             rankings.top_values(overall, d, POPULAR_K[d]).orderBy("position").select("purchase_count", d)
         )
-    nulls = user_day.agg(*[F.coalesce(F.sum(f"null_{d}"), F.lit(0)).cast("bigint").alias(d) for d in DIMENSIONS])
-    reports["nullCounts"] = nulls.unpivot([], list(DIMENSIONS), "dimension", "null_count")
+    if audit is None:
+        nulls = user_day.agg(*[F.coalesce(F.sum(f"null_{d}"), F.lit(0)).cast("bigint").alias(d) for d in DIMENSIONS])
+        audit = nulls.unpivot([], list(DIMENSIONS), "dimension", "null_count")
+    reports["nullCounts"] = audit
     return Suite(reports, cached)
