@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 WIDE_SPACE = "\u0085   -     　"
 
 # Bytes of text taken at a time, distinct pieces per call of the tokenizer, and pieces remembered.
-CHUNK_BYTES, CALL_PIECES, KEPT_PIECES = 4 << 20, 20_000, 500_000
+CHUNK_BYTES, CALL_PIECES, KEPT_PIECES = 4 << 20, 20_000, 200_000
 
 # Kinds of bytes: 1 white space, 2 ASCII letters, 3 ASCII marks; 0 all others and the apostrophe ('s, 't).
 _KIND = np.zeros(256, np.uint8)
@@ -101,17 +101,18 @@ class Encoder:
         if not len(pieces):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         coded = pieces.dictionary_encode()
-        place, known, sizes = self._places(coded.dictionary.to_pylist())
-        place = place[coded.indices.to_numpy()]
+        indices = coded.indices.to_numpy()
+        place, known, sizes = self._places(coded.dictionary.to_pylist(), np.bincount(indices))
+        place = place[indices]
         lengths = sizes[place]
         done = np.append(0, np.cumsum(lengths))
         ends = np.append(0, np.cumsum(counts))
         return known[gather((np.cumsum(sizes) - sizes)[place], lengths)], np.diff(done[ends])
 
-    def _places(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _places(self, pieces: list[str], uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the ids of each piece are in a list of ids, that list, and the number of ids in each place.
 
-        The first `KEPT_PIECES` pieces, among them the frequent ones, are remembered.
+        Up to `KEPT_PIECES` pieces with several ``uses`` are remembered; the many that occur once would only fill memory.
         """
         place = np.fromiter((self.known.get(p, -1) for p in pieces), np.int64, len(pieces))
         missing = np.flatnonzero(place < 0)
@@ -123,9 +124,12 @@ class Encoder:
             sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
         ids, sizes = np.concatenate(ids), np.concatenate(sizes)
-        if len(sizes) <= KEPT_PIECES:
-            self.known.update(zip(new, place[missing].tolist()))
-            self.ids, self.sizes = ids, sizes
+        often = np.flatnonzero(uses[missing] > 1)[: max(KEPT_PIECES - len(self.sizes), 0)]
+        if len(often):
+            old = len(self.sizes)
+            self.known.update((new[i], old + n) for n, i in enumerate(often))
+            kept = np.append(np.arange(old), old + often)
+            self.ids, self.sizes = ids[gather((np.cumsum(sizes) - sizes)[kept], sizes[kept])], sizes[kept]
         return place, ids, sizes
 
 

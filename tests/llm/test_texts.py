@@ -129,9 +129,11 @@ def test_encoder_equals_the_tokenizer():
     texts = [t or "" for t in ODD] + ["".join(r.choice(" \n\t.,'éaBs1\u0301<|>") for _ in range(r.randint(0, 40))) for _ in range(500)]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder = Encoder(_tokenizer(name))
-        ids, counts = encoder.encode(pa.array(texts, pa.large_string()))
-        parts = np.split(ids, np.cumsum(counts)[:-1])
-        assert [p.tolist() for p in parts] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        # The later calls use pieces remembered from the first.
+        for some in (texts[:200], texts[100:], texts):
+            ids, counts = encoder.encode(pa.array(some, pa.large_string()))
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            assert [p.tolist() for p in parts] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in some]
 
 
 def test_token_files_keep_all_documents_in_order(spark):
