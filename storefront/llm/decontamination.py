@@ -4,9 +4,11 @@ Texts are read in passages of `PASSAGE` words, weighted by TF-IDF over the words
 of the benchmark.  A randomised SVD over the passages of all documents and of the
 benchmark gives the space: every task adds up its share of the product of the
 term matrix, its transpose and a random matrix, and the sum is made orthogonal.
-Windows of documents that point in an item's direction are candidates.  The
-longest common subsequence of words confirms a copy; a looser paraphrase must
-also contain the item's answer, its last words.
+Windows of documents that point in an item's direction are candidates, and so
+are all that hold enough of an item's rarest words: a copy can lack only some of
+its words, so none is missed, however short the item or crowded the space.  The
+longest common subsequence of words confirms a copy; a looser paraphrase, found
+by its direction alone, must also contain the item's answer, its last words.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ COMMON = 0.001
 # Shares of an item's words that a copy and a paraphrase have in order, words of the answer, and their share.
 COPY, PARAPHRASE, ANSWER, ANSWER_SHARE = 0.7, 0.5, 8, 0.75
 
+# Rare words that a copy surely has, among one more than it can lack and those that follow in rarity.
+RARE = 4
+
 # Items searched for at a time; their terms and vectors go to every task (some tens of MB).
 ITEMS = 4000
 
@@ -69,6 +74,11 @@ def passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first[:-1], sizes) + place // PASSAGE, first
 
 
+def distinct(passage: np.ndarray, term: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each passage's terms (of ``count``) once, by ascending passage."""
+    return np.divmod(np.unique(passage * count + term), count)
+
+
 def sums(table: np.ndarray, rows: np.ndarray, group: np.ndarray, count: int) -> np.ndarray:
     """Sums of the given rows of ``table`` by ascending ``group``, zero for groups without rows."""
     out = np.zeros((count, table.shape[1]), np.float32)
@@ -147,6 +157,39 @@ def _places(words: list[int]) -> dict[int, int]:
     return places
 
 
+class RareWords:
+    """The rarest words of each part, so many that every copy has some of them."""
+
+    def __init__(self, parts: list[np.ndarray], share: np.ndarray):
+        chosen, self.least = [], np.zeros(len(parts), np.int64)
+        for i, terms in enumerate(parts):
+            lacking = int((1 - COPY) * len(terms) + 1e-6)
+            self.least[i] = min(RARE, len(terms) - lacking)
+            chosen.append(terms[np.argsort(share[terms], kind="stable")][: lacking + self.least[i]])
+        terms = np.concatenate(chosen)
+        order = np.argsort(terms, kind="stable")
+        self.parts = np.repeat(np.arange(len(parts)), [len(c) for c in chosen])[order]
+        self.starts = np.searchsorted(terms[order], np.arange(len(share) + 1))
+
+    def windows(self, passage: np.ndarray, term: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and parts of all possible copies, from the distinct terms of each passage and each passage's text."""
+        sizes = self.starts[term + 1] - self.starts[term]
+        rows = np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        width = len(self.least)
+        found, counts = np.unique(np.repeat(passage, sizes) * width + self.parts[rows], return_counts=True)
+        at = found // width
+        keys, hits = [found], [counts]
+        for i in range(1, SPAN):  # a passage also belongs to the windows that begin before it
+            same = (at >= i) & (text[at - i] == text[at])
+            keys.append(found[same] - i * width)
+            hits.append(counts[same])
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, np.concatenate(hits), len(found))
+        window, part = np.divmod(found, width)
+        enough = total >= self.least[part]
+        return window[enough], part[enough]
+
+
 def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> DataFrame:
     words, bounds = hash_words(pa.array([t for _, t in items], pa.large_string()), byte_values(SEPARATORS))
     parts = []  # item and the words of one part
@@ -173,7 +216,9 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
         if keep[places].sum() < 3:
             keep[places] = True  # an item of common words only
     weights[~keep] = 0
+    keep[np.flatnonzero(np.diff(RareWords(found, share).starts))] = True  # looked up, but without weight
     kept = Terms(terms.hashes[keep])
+    rare = RareWords([kept.find(p)[1] for _, p in parts], share[keep])
     weights = weights[keep]
     rank = min(RANK, len(kept.hashes))
     start = weights[:, None] * np.random.default_rng(5).normal(size=(len(weights), rank)).astype(np.float32)
@@ -196,10 +241,10 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
     targets = np.stack([space[kept.find(p)[1]].sum(axis=0) for _, p in parts])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
     lookups = [(item, len(p), _places(p.tolist()), _places(p[-ANSWER:].tolist()), len(p[-ANSWER:])) for item, p in parts]
-    shared = documents.sparkSession.sparkContext.broadcast((kept, space, targets, lookups))
+    shared = documents.sparkSession.sparkContext.broadcast((kept, space, targets, lookups, rare))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, space, targets, lookups = shared.value
+        kept, space, targets, lookups, rare = shared.value
         for batch, first_text, words, bounds in _chunks(batches):
             at, term = kept.find(words)
             passage, first = passages(bounds)
@@ -212,8 +257,10 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
                 windows[:-i][same] += rows[i:][same]
             windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
             cosines = windows @ targets.T
+            near = cosines >= COSINE
+            near[rare.windows(*distinct(passage[at], term, len(space)), text)] = True
             best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-            for w, t in zip(*np.nonzero(cosines >= COSINE)):
+            for w, t in zip(*np.nonzero(near)):
                 item, size, places, answer, answer_size = lookups[t]
                 doc = int(text[w])
                 from_ = int(bounds[doc] + (w - first[doc]) * PASSAGE)

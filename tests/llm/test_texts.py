@@ -113,6 +113,16 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.leaks(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_copied_one_after_another_are_all_found(spark):
+    r, usual = random.Random(10), [f"usual{i}" for i in range(1500)]
+    items = [[f"rare{i}" for i in range(15 * n, 15 * n + 15)] for n in range(20)]
+    items[10] = usual[:15]  # its words weigh less than those of its neighbours
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    texts = [" ".join(r.choices(usual, k=1000)) for _ in range(100)] + [" ".join(sum(items, []))]
+    got = {(x.doc_id, x.item_id) for x in decontamination.leaks(_docs(spark, texts), benchmark).collect()}
+    assert got == {(100, i) for i in range(20)}
+
+
 def test_common_length():
     places = decontamination._places([1, 2, 3, 2, 5])
     assert decontamination.common_length(places, 5, [2, 9, 3, 2, 1, 5]) == 4
