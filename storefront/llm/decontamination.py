@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found in a latent semantic space.
 
 Texts are read in passages of `PASSAGE` words, weighted by TF-IDF over the words
-of the benchmark.  A randomised SVD over the passages of all documents and of the
+of the benchmark; a word counts once in a passage, so that no repeated word drowns
+the others.  A randomised SVD over the passages of all documents and of the
 benchmark gives the space: every task adds up its share of the product of the
 term matrix, its transpose and a random matrix, and the sum is made orthogonal.
 Windows of documents that point in an item's direction are candidates, and so
@@ -226,9 +227,10 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
     def product(total: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> None:
         at, term = kept.find(words)
         passage, first = passages(bounds)
-        rows = sums(start, term, passage[at], int(first[-1]))
+        passage, term = distinct(passage[at], term, len(total))
+        rows = sums(start, term, passage, int(first[-1]))
         order = np.argsort(term, kind="stable")
-        total += sums(rows, passage[at][order], term[order], len(total))
+        total += sums(rows, passage[order], term[order], len(total))
 
     corpus = _per_task(documents, kept, rank, product)
     own = np.zeros_like(corpus)
@@ -238,7 +240,7 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
     balance = np.linalg.norm(corpus) / max(np.linalg.norm(own), 1e-9)
     basis, _ = np.linalg.qr(weights[:, None] * (corpus + max(balance, 1.0) * own))
     space = (weights[:, None] * basis).astype(np.float32)
-    targets = np.stack([space[kept.find(p)[1]].sum(axis=0) for _, p in parts])
+    targets = np.stack([space[np.unique(kept.find(p)[1])].sum(axis=0) for _, p in parts])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
     lookups = [(item, len(p), _places(p.tolist()), _places(p[-ANSWER:].tolist()), len(p[-ANSWER:])) for item, p in parts]
     shared = documents.sparkSession.sparkContext.broadcast((kept, space, targets, lookups, rare))
@@ -249,7 +251,8 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
             at, term = kept.find(words)
             passage, first = passages(bounds)
             count = int(first[-1])
-            rows = sums(space, term, passage[at], count)
+            passage, term = distinct(passage[at], term, len(space))
+            rows = sums(space, term, passage, count)
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
             windows = rows.copy()
             for i in range(1, SPAN):
@@ -258,7 +261,7 @@ def _search(documents: DataFrame, key: str, items: list[tuple[int, str]]) -> Dat
             windows /= np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-9)
             cosines = windows @ targets.T
             near = cosines >= COSINE
-            near[rare.windows(*distinct(passage[at], term, len(space)), text)] = True
+            near[rare.windows(passage, term, text)] = True
             best: dict[tuple[int, int], tuple[float, float, bool]] = {}
             for w, t in zip(*np.nonzero(near)):
                 item, size, places, answer, answer_size = lookups[t]

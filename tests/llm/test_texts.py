@@ -123,6 +123,15 @@ def test_short_items_copied_one_after_another_are_all_found(spark):
     assert got == {(100, i) for i in range(20)}
 
 
+def test_repeated_word_does_not_drown_a_copy(spark):
+    items = [_words(300 + i, 20) for i in range(5)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    noise = [" ".join(_words(400 + i, 2000)) for i in range(30)]
+    texts = [*noise, " ".join([items[1][0]] * 20 + items[0] + [items[1][0]] * 25)]
+    (found,) = decontamination.leaks(_docs(spark, texts), benchmark).collect()
+    assert (found.doc_id, found.item_id) == (30, 0) and found.cosine > 0.7
+
+
 def test_common_length():
     places = decontamination._places([1, 2, 3, 2, 5])
     assert decontamination.common_length(places, 5, [2, 9, 3, 2, 1, 5]) == 4
