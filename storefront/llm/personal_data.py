@@ -89,11 +89,32 @@ def _score(kind: str, before: Column) -> Column:
     return F.least(score, F.lit(1.0))
 
 
+def _contexts(df: DataFrame) -> DataFrame:
+    """``df`` with ``_contexts``: for each of ``_gaps``, the texts before the matches, the words that tell about its match.
+
+    These are the last `CONTEXT_CHARS` before the match, where earlier matches
+    do not count, nor the separators of a list: one heading holds for all its numbers.
+    """
+
+    def told(gap: Column) -> Column:
+        near = F.concat(F.lit(" "), F.right(gap, F.lit(CONTEXT_CHARS)))
+        return F.when(gap.rlike(r"\p{L}") | (F.length(gap) > CONTEXT_CHARS), near).otherwise("")
+
+    def context(before: Column, own: Column) -> Column:
+        end = before + F.length(own)
+        return cut(F.col("_before"), F.greatest(end - CONTEXT_CHARS, F.lit(0).cast("bigint")), end)
+
+    out = df.withColumn("_told", F.transform("_gaps", told))
+    out = out.withColumn("_before", blocks(F.array_join("_told", ""))).withColumn("_sizes", F.transform("_told", lambda t: F.length(t).cast("bigint")))
+    contexts = F.when(F.size("_gaps") > 0, F.zip_with(running(F.col("_sizes")), "_told", context))
+    return out.withColumn("_contexts", contexts).drop("_told", "_before", "_sizes")
+
+
 def _confirmed(kind: str, parts: Column) -> Column:
-    """The spans of a kind's matches (start of the text before it, that text, match) that count."""
+    """The spans of a kind's matches (start of the text before it, that text, its context, match) that count."""
 
     def score(p: Column) -> Column:
-        return _score(kind, F.right(p["gap"], F.lit(CONTEXT_CHARS)))
+        return _score(kind, p["context"])
 
     def counts(p: Column) -> Column:
         good = F.coalesce(_valid(kind, p["match"]), F.lit(False))
@@ -128,15 +149,16 @@ def find_spans(df: DataFrame, text: str = "text") -> DataFrame:
         # The text between matches; its last piece has no match after it.
         gaps = F.when(F.size("_matches") > 0, F.slice(F.split("_text", pattern, -1), 1, F.size("_matches")))
         out = out.withColumn("_gaps", F.coalesce(gaps, F.array().cast("array<string>")))
+        out = _contexts(out) if kind in CONTEXT else out.withColumn("_contexts", F.col("_gaps"))
         lengths = F.zip_with("_gaps", "_matches", lambda g, m: (F.length(g) + F.length(m)).cast("bigint"))
         parts = F.zip_with(
-            F.arrays_zip("_gaps", "_matches"),
+            F.arrays_zip("_gaps", "_contexts", "_matches"),
             running(F.col("_lengths")),
-            lambda p, at: F.struct(at.alias("at"), p["_gaps"].alias("gap"), p["_matches"].alias("match")),
+            lambda p, at: F.struct(at.alias("at"), p["_gaps"].alias("gap"), p["_contexts"].alias("context"), p["_matches"].alias("match")),
         )
         out = out.withColumn("_lengths", lengths).withColumn("_parts", F.when(F.size("_matches") > 0, parts))
 
-        out = out.withColumn(f"_{kind}", _confirmed(kind, F.col("_parts"))).drop("_matches", "_gaps", "_lengths", "_parts")
+        out = out.withColumn(f"_{kind}", _confirmed(kind, F.col("_parts"))).drop("_matches", "_gaps", "_contexts", "_lengths", "_parts")
         found.append(F.coalesce(f"_{kind}", F.array().cast(SPANS)))
     return out.withColumn("pii_spans", F.sort_array(F.concat(*found))).drop("_text", *[f"_{kind}" for kind in PATTERNS])
 

@@ -87,6 +87,14 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[1] is None and clean[3] == "[IP].[IP]" and clean[4] == "[IP] " * 1000
 
 
+def test_one_heading_holds_for_a_list_of_numbers(spark):
+    # Made-up social-security numbers.
+    numbers = [f"123-45-{i}" for i in range(6000, 6600)]
+    texts = ["SSN: " + ", ".join(numbers), "SSN: 123-45-6789 and 123-45-6780", "SSN " + "-" * 50 + " 123-45-6789", ", ".join(numbers)]
+    rows = personal_data.find_spans(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [len(r.pii_spans) for r in rows] == [600, 2, 0, 0]
+
+
 def test_top_scores_match_brute_force(spark):
     r = np.random.default_rng(4)
     vectors = [r.integers(-9, 9, 5).tolist() for _ in range(60)] + [[1, 1, 1, 1, 1]] * 20 + [None]
