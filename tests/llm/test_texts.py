@@ -95,6 +95,14 @@ def test_one_heading_holds_for_a_list_of_numbers(spark):
     assert [len(r.pii_spans) for r in rows] == [600, 2, 0, 0]
 
 
+def test_ibans_end_before_the_next_word_or_iban(spark):
+    # Sample IBANs of the public registry.
+    ibans = ["ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947", "BE68539007547034"]
+    texts = [f"{i} BIC CAIXESBB" for i in ibans] + [" ".join(ibans), "ES91 2100 0418 4502 0005 1333 BIC"]
+    clean = [r.text for r in personal_data.redact(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert clean == ["[IBAN] BIC CAIXESBB"] * 4 + ["[IBAN] [IBAN] [IBAN] [IBAN]", texts[-1]]
+
+
 def test_top_scores_match_brute_force(spark):
     r = np.random.default_rng(4)
     vectors = [r.integers(-9, 9, 5).tolist() for _ in range(60)] + [[1, 1, 1, 1, 1]] * 20 + [None]
