@@ -27,9 +27,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of lowest id of each group that shares four fifths of its five-word shingles."""
+    """Keep the document of lowest id of each group that shares four fifths of its five-word shingles.
+
+    An id names one document: of rows that repeat it, as when a partition is
+    delivered twice, one stays.  Rows without an id cannot be told apart and all stay.
+    """
     groups = near_duplicates.near_duplicates(docs, words=5, percent=80)
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

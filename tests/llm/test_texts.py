@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from storefront.llm import chat_format, decontamination, language_id, near_duplicates, packing, personal_data
 from storefront.llm import quality, token_files, top_scores, url_rules
 from storefront.llm.tokens import Encoder
@@ -60,6 +61,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(_docs(spark, []).limit(0)).count() == 0
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    texts = [" ".join(_words(i, 30)) for i in (1, 2, 1)]
+    docs = _docs(spark, texts)
+    unnamed = docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = docs.unionAll(docs).unionAll(unnamed).unionAll(unnamed)
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 0), (False, 1), (True, 0), (True, 0)]
+
+
 def test_signature_estimates_similarity():
     items = np.random.default_rng(3).integers(0, 2**63, 3000, np.uint64)
     a, b = (near_duplicates.signature(x, 512) for x in (items[:2000], items[1000:]))
