@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import chat_format, decontamination, language_id, near_duplicates, packing, personal_data, quality, token_files, top_scores, url_rules
+from storefront.llm import byte_pairs, chat_format, decontamination, language_id, near_duplicates, packing, personal_data, quality, token_files, top_scores, url_rules
 from storefront.llm.common import table, tokenizer_path
 from storefront.session import work_path
 
@@ -118,3 +118,15 @@ def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents that contain items of the benchmark, and which ones."""
     return decontamination.leaks(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def byte_pair_round_trip(spark: SparkSession, source_dir: str, ranks: str | None = None) -> DataFrame:
+    """Number and digest of the byte-level BPE ids of every document, and the digest of what they decode to."""
+    known = byte_pairs.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken", ranks))
+    coded = byte_pairs.encode(table(spark, source_dir, "documents").select("doc_id", "text"), known)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode(F.col("ids"), known), 256).alias("decoded_sha256"),
+    )
