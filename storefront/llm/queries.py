@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import byte_pairs, chat_format, decontamination, language_id, near_duplicates, packing, personal_data, quality, token_files, top_scores, url_rules
+from storefront.llm import byte_pairs, chat_format, decontamination, language_id, near_duplicates, packing, personal_data, quality, ranked_search, token_files, top_scores, url_rules
 from storefront.llm.common import table, tokenizer_path
 from storefront.session import work_path
 
@@ -130,3 +130,8 @@ def byte_pair_round_trip(spark: SparkSession, source_dir: str, ranks: str | None
         F.sha2(byte_pairs.little_endian(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2(byte_pairs.decode(F.col("ids"), known), 256).alias("decoded_sha256"),
     )
+
+
+def documents_for_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return ranked_search.search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), 10)
