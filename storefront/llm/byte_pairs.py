@@ -24,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +39,10 @@ WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
 LONG = 64
 
 # Words remembered, and texts that they are chosen from.
-KNOWN, SAMPLE = 200_000, 20_000
+KNOWN, SAMPLE = 100_000, 20_000
 
 # Maps per literal; each holds a few entries.
-MAPS = 1 << 16
+MAPS = 1 << 14
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -124,22 +125,22 @@ def merge_any(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 class _Words(dict):
     """The ids of known words; others are merged when asked for."""
 
-    def __init__(self, known: dict[str, list[int]], ranks: dict[bytes, int]):
-        super().__init__(known)
+    def __init__(self, known: pa.Table, ranks: dict[bytes, int]):
+        super().__init__(zip(*(column.to_pylist() for column in known.columns)))
         self.ranks = ranks
 
     def __missing__(self, word: str) -> list[int]:
         return merge_any(word.encode(), self.ranks)
 
 
-def frequent(texts: DataFrame, ranks: dict[bytes, int]) -> dict[str, list[int]]:
-    """The ids of up to `KNOWN` of the most frequent words of ``texts`` (text)."""
+def frequent(texts: DataFrame, ranks: dict[bytes, int]) -> pa.Table:
+    """(word, ids) of up to `KNOWN` of the most frequent words of ``texts`` (text)."""
     word = F.explode(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0))).alias("word")
     counts = texts.select(word).filter(F.length("word") <= LONG).groupBy("word").count()
     often = counts.filter("count > 1").orderBy(F.desc("count"), "word").limit(KNOWN).select("word")
     # Few words per task: merging takes longer than sending them.
     spread = often.repartition(2 * texts.sparkSession.sparkContext.defaultParallelism)
-    return dict(spread.select("word", _with(_rank_literal(ranks), partial(merge, F.col("word")))).collect())
+    return spread.select("word", _with(_rank_literal(ranks), partial(merge, F.col("word"))).alias("ids")).toArrow()
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "ids") -> DataFrame:

@@ -1,13 +1,11 @@
 """Words that are one edit apart, found with an index of variable-length grams.
 
 At every character of a word begins one gram: it grows from `SHORT` characters for as
-long as it is among the frequent grams, up to `LONGEST`.  Common beginnings of words
-thus get long, selective grams, and lists of words per gram stay short.  Where a gram
-ends depends on its own characters only, so one edit changes just the grams that cover
-its place; the most that any place has is the word's bound.  Two words one edit apart
-share all others, at the same distance from the beginning or from the end.  Sorted from
-rare to frequent, the first of these is among the first ``bound + 1`` distinct grams of
-both words: only words that meet there are compared, by edit distance.
+long as it is among the frequent grams, up to `LONGEST`.  Where a gram ends depends on
+its own characters only, so an edit changes just the grams that cover its place: these
+bound what two words one edit apart can lack of each other.  For every place, the grams
+that an edit there leaves, in order, make up one key.  Words meet only if they share all
+of them, which merges the grams' lists at once; the edit distance then decides.
 """
 
 from __future__ import annotations
@@ -15,27 +13,32 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.llm.common import drop_stored, stored
 
-# Characters of grams.  Words must be longer than the longest gram, so that no edit changes all grams.
+# Characters of grams.
 SHORT, LONGEST = 3, 6
 
-# A gram is frequent if it occurs in more than one word in so many, but in `FEW` at least.
-# A word holds each of its characters in at most LONGEST - SHORT of the counted grams, which bounds the dictionary.
+# A gram is frequent if more than one word in so many holds it, but `FEW` at least.  Words hold
+# only some tens of grams, so that the dictionary stays within some hundred thousands.
 ONE_IN, FEW = 20_000, 20
 
-# Grams longer than all letters' end with this mark, which no word contains.
-END = "\n"
+# Letters of the shortest words that take part, unless asked otherwise.
+LEAST = 7
+
+# Hashes are taken modulo a prime.
+PRIME, BASE = (1 << 61) - 1, 0x1F3D5B79A2C4E687
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def words_of(documents: DataFrame, least: int = LONGEST + 1, key: str = "doc_id", text: str = "text") -> DataFrame:
+def words_of(documents: DataFrame, least: int = LEAST, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every word (``key``, word) of at least ``least`` letters of ``documents``, with A-Z as lower case.
 
     Letters are A-Z, a-z and the characters U+00C0 to U+00FF.  NULL texts have none.
@@ -61,77 +64,72 @@ def frequent_grams(words: DataFrame) -> DataFrame:
     return counted.groupBy("gram").agg(F.sum("count").alias("count")).filter(F.col("count") > least)
 
 
-def decompose(word: str, frequent: dict[str, int]) -> tuple[list[tuple[str, int]], int]:
-    """The grams of a word with their places, and how many distinct ones an edit can change at most."""
-    marked = word + END
-    grams = []
+def gram_ends(word: str, frequent: set[str]) -> Iterator[int]:
+    """Where the gram that begins at each character of a word ends; the end of the word counts as a character."""
+    whole = len(word) + 1
     for start in range(len(word)):
-        end = min(start + SHORT, len(marked))
-        while end < min(start + LONGEST, len(marked)) and marked[start:end] in frequent:
+        end = min(start + SHORT, whole)
+        while end < min(start + LONGEST, whole) and word[start:end] in frequent:
             end += 1
-        grams.append((marked[start:end], start))
-    places: dict[str, list[int]] = {}
-    for gram, start in grams:
-        places.setdefault(gram, []).append(start)
-    changed = [0] * len(word)
-    for gram, starts in places.items():  # an edit changes a gram for good if it hits all its places
-        for at in range(starts[-1], min(starts[0] + len(gram), len(word))):
-            changed[at] += 1
-    return grams, max(changed, default=0)
-
-
-def _signatures(words: DataFrame, frequent: dict[str, int]) -> DataFrame:
-    """(word, gram, place) of the first ``bound + 1`` distinct grams of each word, from rare to frequent.
-
-    The first place of a gram is counted from the beginning, the last one from the end:
-    where neither survives an edit, the edit hits all places between them, too.
-    """
-    shared = words.sparkSession.sparkContext.broadcast(frequent)
+        yield end
 
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent = shared.value
-        for batch in batches:
-            rows = []
-            for word in batch["word"]:
-                grams, bound = decompose(word, frequent)
-                order = sorted({g for g, _ in grams}, key=lambda g: (frequent.get(g[: LONGEST - 1], 0), g))
-                last = dict(grams)
-                first = dict(reversed(grams))
-                for gram in order[: bound + 1]:
-                    rows.append((word, gram, first[gram]))
-                    rows.append((word, gram, last[gram] - len(word)))
-            yield pd.DataFrame(rows, columns=["word", "gram", "place"])
 
-    return words.select("word").mapInPandas(work, "word string, gram string, place int")
+def edit_keys(word: str, frequent: set[str]) -> tuple[list[int], list[int]]:
+    """Hashes of the grams that remain when each letter changes, and when one is put in before each letter or at the end."""
+    before, after = [0], [0]
+    for letter in word:
+        before.append((before[-1] * BASE + ord(letter)) % PRIME)
+    for letter in reversed(word):
+        after.append((after[-1] * BASE + ord(letter)) % PRIME)
+    after.reverse()
+    ended = [0] * (len(word) + 2)  # the characters that grams up to each place cover
+    for end in gram_ends(word, frequent):
+        ended[end] = end
+    left = [before[at] for at in accumulate(ended[: len(word) + 1], max)]
+    changed = [(a * 3 + b) % PRIME for a, b in zip(left, after[1:])]
+    return changed, [(a * 3 + b) % PRIME for a, b in zip(left, after)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """All pairs (word, near), in both directions, of distinct ``words`` (word) that differ by one inserted, deleted or replaced character.
+    """All pairs (word, near), in both directions, of distinct ``words`` (word) that differ by one inserted, deleted or replaced character."""
+    named = words.select(F.xxhash64("word").alias("id"), "word")
+    frequent = {row.gram for row in frequent_grams(words).collect()}  # few by `ONE_IN`
+    shared = words.sparkSession.sparkContext.broadcast(frequent)
 
-    Words need more than `LONGEST` characters; shorter ones are left out.
-    """
-    words = words.filter(F.length("word") > LONGEST)
-    frequent = dict(frequent_grams(words).collect())  # few by `ONE_IN`
-    keys = stored(_signatures(words, frequent).withColumn("size", F.length("word")), "grams")
-    left, right = keys, keys.select(F.col("word").alias("near"), "gram", "place", F.col("size").alias("near_size"))
-    met = left.join(right, ["gram", "place"]).filter((F.col("word") < F.col("near")) & (F.abs(F.col("size") - F.col("near_size")) <= 1))
-    pairs = met.filter(F.levenshtein("word", "near", 1) == 1).select("word", "near").distinct()
-    pairs = stored(pairs, "near-words")
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, sizes, keys, changes = [], [], [], []
+            for word_id, word in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                changed, widened = edit_keys(word, shared.value)
+                keys += changed + widened
+                ids += [word_id] * (len(changed) + len(widened))
+                sizes += [len(word) - 1] * len(changed) + [len(word)] * len(widened)
+                changes += [True] * len(changed) + [False] * len(widened)
+            columns = [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(changes, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "size", "changed"])
+
+    # ``size`` is that of the shorter word of a pair, or of what two words of one size share.
+    keys = stored(named.mapInArrow(work, "id long, key long, size int, changed boolean"), "gram-keys")
+    longer = keys.filter("changed").select("key", "size", "id")
+    other = keys.select("key", "size", F.col("id").alias("near_id"), F.col("changed").alias("same_size"))
+    met = longer.join(other, ["key", "size"]).filter("not same_size or id < near_id").select("id", "near_id").distinct()
+    pairs = met.join(named, "id").join(named.select(F.col("id").alias("near_id"), F.col("word").alias("near")), "near_id")
+    pairs = stored(pairs.filter(F.levenshtein("word", "near", 1) == 1).select("word", "near"), "near-words")
     drop_stored(keys)
     return pairs.unionAll(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
-def variants(occurrences: DataFrame, least_count: int = 2, times: int = 10) -> DataFrame:
+def variants(occurrences: DataFrame, least: int = LEAST, least_count: int = 2, times: int = 10) -> DataFrame:
     """The distinct words of ``occurrences`` (word) with the usual form that each seems to be a misspelling of.
 
-    Words of more than `LONGEST` characters that occur ``least_count`` times or more
+    Words of ``least`` characters or more that occur ``least_count`` times or more
     take part.  ``form`` is the most frequent word one edit away (the first in code-point
     order of equally frequent ones), if it is ``times`` as frequent or more, else NULL;
     ``root`` is where following the forms leads.  Also returns n, the number of
     occurrences, n_near, that of words one edit away, and form_n, that of the form.
     NULL words are skipped.
     """
-    usable = occurrences.filter(F.length("word") > LONGEST)
+    usable = occurrences.filter(F.length("word") >= least)
     counts = stored(usable.groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= least_count), "words")
     near = near_words(counts).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("minus"), F.col("near"))).alias("top"))

@@ -29,7 +29,7 @@ def test_both_ways_of_merging_match_the_library(spark, ranks, library):
     words = ["".join(r.choice("aabnether éß日\u0000") for _ in range(r.randint(1, 60))).replace(" ", "") or "a" for _ in range(400)]
     rows = spark.createDataFrame([(w,) for w in words for _ in range(2)], "text string")
     assert all(byte_pairs.merge_any(w.encode(), ranks) == library._core_bpe.encode_single_piece(w.encode()) for w in words)
-    known = byte_pairs.frequent(rows, ranks)
+    known = dict(byte_pairs._Words(byte_pairs.frequent(rows, ranks), ranks))
     assert len(known) > 300
     assert all(ids == library._core_bpe.encode_single_piece(word.encode()) for word, ids in known.items())
 
