@@ -38,8 +38,8 @@ WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
 # The fold looks at all neighbours in every step: longer words are left to the queue.
 LONG = 64
 
-# Words remembered, and texts that they are chosen from.
-KNOWN, SAMPLE = 100_000, 20_000
+# Words merged beforehand, texts that they are chosen from, and words that a task remembers besides.
+KNOWN, SAMPLE, MORE = 100_000, 20_000, 200_000
 
 # Maps per literal; each holds a few entries.
 MAPS = 1 << 14
@@ -123,14 +123,18 @@ def merge_any(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Words(dict):
-    """The ids of known words; others are merged when asked for."""
+    """The ids of known words; others are merged when asked for, and up to `MORE` of them remembered."""
 
     def __init__(self, known: pa.Table, ranks: dict[bytes, int]):
         super().__init__(zip(*(column.to_pylist() for column in known.columns)))
-        self.ranks = ranks
+        self.ranks, self.room = ranks, MORE
 
     def __missing__(self, word: str) -> list[int]:
-        return merge_any(word.encode(), self.ranks)
+        ids = merge_any(word.encode(), self.ranks)
+        if self.room and len(word) <= LONG:
+            self.room -= 1
+            self[word] = ids
+        return ids
 
 
 def frequent(texts: DataFrame, ranks: dict[bytes, int]) -> pa.Table:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.common import drop_stored, stored
+from storefront.llm.common import stored
 
 # Characters of grams.
 SHORT, LONGEST = 3, 6
@@ -29,6 +29,9 @@ SHORT, LONGEST = 3, 6
 # only some tens of grams, so that the dictionary stays within some hundred thousands.
 ONE_IN, FEW = 20_000, 20
 
+# Stands before and behind words.
+MARK = "\n"
+
 # Letters of the shortest words that take part, unless asked otherwise.
 LEAST = 7
 
@@ -65,13 +68,16 @@ def frequent_grams(words: DataFrame) -> DataFrame:
 
 
 def gram_ends(word: str, frequent: set[str]) -> Iterator[int]:
-    """Where the gram that begins at each character of a word ends; the end of the word counts as a character."""
-    whole = len(word) + 1
-    for start in range(len(word)):
-        end = min(start + SHORT, whole)
-        while end < min(start + LONGEST, whole) and word[start:end] in frequent:
+    """Where the gram that begins at each character of a word ends.
+
+    Grams also begin at the marks before the word, and the mark behind it counts as a character.
+    """
+    marked = MARK * (SHORT - 1) + word + MARK
+    for start in range(len(marked) - 1):
+        end = min(start + SHORT, len(marked))
+        while end < min(start + LONGEST, len(marked)) and marked[start:end] in frequent:
             end += 1
-        yield end
+        yield end - SHORT + 1
 
 
 def edit_keys(word: str, frequent: set[str]) -> tuple[list[int], list[int]]:
@@ -109,13 +115,16 @@ def near_words(words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["id", "key", "size", "changed"])
 
     # ``size`` is that of the shorter word of a pair, or of what two words of one size share.
-    keys = stored(named.mapInArrow(work, "id long, key long, size int, changed boolean"), "gram-keys")
-    longer = keys.filter("changed").select("key", "size", "id")
-    other = keys.select("key", "size", F.col("id").alias("near_id"), F.col("changed").alias("same_size"))
-    met = longer.join(other, ["key", "size"]).filter("not same_size or id < near_id").select("id", "near_id").distinct()
+    keys = named.mapInArrow(work, "id long, key long, size int, changed boolean")
+    # The words of a key differ only where a few characters stand.
+    changed, widened = (F.collect_set(F.when(F.col("changed") == side, F.col("id"))) for side in (True, False))
+    groups = keys.groupBy("key", "size").agg(changed.alias("changed"), widened.alias("widened"))
+    groups = groups.filter(F.size("changed") + F.least(F.size("widened"), F.size("changed")) > 1)
+    one = groups.select(F.explode("changed").alias("id"), "changed", "widened")
+    near = F.concat(F.filter("changed", lambda other: other > F.col("id")), F.col("widened"))
+    met = one.select("id", F.explode(near).alias("near_id")).distinct()
     pairs = met.join(named, "id").join(named.select(F.col("id").alias("near_id"), F.col("word").alias("near")), "near_id")
     pairs = stored(pairs.filter(F.levenshtein("word", "near", 1) == 1).select("word", "near"), "near-words")
-    drop_stored(keys)
     return pairs.unionAll(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
 
 
