@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefront.functions.events import price_decimal
 from storefront.functions.time import parse_event_time
-from storefront.schema import PRICE_TYPE
 
 # Event types in the order in which events of the same second are read.
 PATH_ORDER = ("view", "cart", "remove_from_cart", "purchase")
 
 
 def _timed(log: DataFrame) -> DataFrame:
-    return log.withColumn("t", parse_event_time("event_time")).withColumn("price", F.col("price").cast(PRICE_TYPE))
+    return log.withColumn("t", parse_event_time("event_time")).withColumn("price", price_decimal())
 
 
 def abandoned_carts(log: DataFrame) -> DataFrame:
@@ -66,3 +66,49 @@ def product_catalogue(log: DataFrame) -> DataFrame:
     columns = [latest(c) for c in ("category_id", "category_code", "brand", "price")]
     seen = [F.min("t").alias("first_seen"), F.max("t").alias("last_seen")]
     return _timed(log).where("product_id IS NOT NULL").groupBy("product_id").agg(*columns, *seen)
+
+
+def cart_to_purchase_time(log: DataFrame) -> DataFrame:
+    """Per category, the carts, how many of them end in a purchase, and after how many seconds.
+
+    A cart is a distinct category, user, product and second; it leads to the first
+    purchase of the product by the user at or after that second.  Times are given as
+    percentiles ``p10`` to ``p90``, from sketches that every task fills and Spark merges;
+    their ranks are off by a ten-thousandth at most.  Rows without user, product or
+    readable time are skipped, and carts without category code, too.
+    """
+    known = _timed(log).where("user_id IS NOT NULL AND product_id IS NOT NULL AND t IS NOT NULL")
+    carts = known.where("event_type = 'cart' AND category_code IS NOT NULL").select("category_code", "user_id", "product_id", "t")
+    bought = known.where("event_type = 'purchase'").select(F.lit(None).cast("string").alias("category_code"), "user_id", "product_id", "t")
+    events = carts.distinct().withColumn("bought_at", F.lit(None).cast("timestamp")).unionAll(bought.distinct().withColumn("bought_at", F.col("t")))
+    # Events of the same second are peers, so a purchase in the cart's own second counts.
+    later = Window.partitionBy("user_id", "product_id").orderBy("t").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    waits = events.withColumn("next", F.min("bought_at").over(later)).where("category_code IS NOT NULL")
+    waits = waits.withColumn("wait", F.unix_timestamp("next") - F.unix_timestamp("t"))
+    shares = (10, 25, 50, 75, 90)
+    found = waits.groupBy("category_code").agg(
+        F.count("*").alias("carts"),
+        F.count("wait").alias("purchased"),
+        F.percentile_approx("wait", [s / 100 for s in shares], 10_000).alias("waits"),
+    )
+    return found.select("category_code", "carts", "purchased", *[F.get("waits", F.lit(i)).cast("double").alias(f"p{s}") for i, s in enumerate(shares)])
+
+
+def busiest_span(log: DataFrame, seconds: int = 60) -> DataFrame:
+    """Per user, the most events within any ``seconds`` consecutive seconds, and when the first such span starts.
+
+    Columns: ``user_id, max_events, burst_start``.  Rows with an event type and a
+    readable time count; NULL is a user.  Events are first counted per second.  Days
+    are looked at apart, each with the first seconds of the next day, so that one very
+    active user is spread over many tasks.
+    """
+    day = 86_400
+    known = _timed(log).where("event_type IS NOT NULL AND t IS NOT NULL")
+    counts = known.groupBy("user_id", F.unix_timestamp("t").alias("second")).agg(F.count("*").alias("n"))
+    own = F.floor(F.col("second") / day)
+    days = F.when(F.col("second") % day < seconds - 1, F.array(own, own - 1)).otherwise(F.array(own))
+    spans = Window.partitionBy("user_id", "day").orderBy("second").rangeBetween(0, seconds - 1)
+    sums = counts.select("user_id", "second", "n", F.explode(days).alias("day")).withColumn("events", F.sum("n").over(spans))
+    # A second that also belongs to the day before sees its whole span in its own day only; there its sum is never lower.
+    best = sums.groupBy("user_id").agg(F.max(F.struct("events", (-F.col("second")).alias("minus"))).alias("best"))
+    return best.select("user_id", F.col("best.events").alias("max_events"), F.timestamp_seconds(-F.col("best.minus")).alias("burst_start"))

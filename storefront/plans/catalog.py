@@ -79,6 +79,10 @@ QUERIES: dict[str, Query] = {
     "abandoned_carts": jobs.abandoned_carts,
     "session_paths_daily": jobs.session_paths_daily,
     "product_catalogue": jobs.product_catalogue,
+    "also_bought_products": jobs.also_bought_products,
+    "product_recommendations": jobs.product_recommendations,
+    "cart_to_purchase_time": jobs.cart_to_purchase_time,
+    "user_busiest_minute": jobs.user_busiest_minute,
     "delivered_files_report_run": jobs.delivered_files_report_run,
     "hourly_event_profile": jobs.hourly_event_profile,
     "category_level_purchases_monthly": jobs.category_level_purchases_monthly,

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from storefront.functions.events import count_aggregates, purchase_price, type_flags
 from storefront.functions.time import day_key, month_key, month_start, parse_event_time
-from storefront.operators import deliveries, histograms, insights, journeys, metrics, rankings
+from storefront.operators import deliveries, histograms, insights, journeys, metrics, rankings, recommendations
 from storefront.schema import COUNT_METRICS
 from storefront.session import checkpoint_root, use_utc, work_path
 from storefront.sources import reports
 from storefront.sources.tables import (
+    JOURNEY_EVENTS,
     LATE_EVENTS,
     SHOP_EVENTS,
     combined_log,
@@ -738,6 +739,28 @@ def product_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.product_catalogue(raw_log(spark, source_dir))
 
 
+def also_bought_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the ten others that most of its buyers also bought."""
+    return recommendations.also_bought(raw_log(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every user, ten products they have never bought and are likeliest to buy next."""
+    return recommendations.recommend(raw_log(spark, source_dir))
+
+
+def cart_to_purchase_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, how many carts end in a purchase, and after what time."""
+    use_utc(spark)
+    return journeys.cart_to_purchase_time(raw_log(spark, source_dir, JOURNEY_EVENTS))
+
+
+def user_busiest_minute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user, the most events within any 60 seconds: bots act in bursts that daily averages hide."""
+    use_utc(spark)
+    return journeys.busiest_span(raw_log(spark, source_dir), 60)
+
+
 def delivered_files_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The batch job on delivered CSV files: all 37 reports, with the row count and total of each.
 

@@ -15,6 +15,7 @@ from storefront.schema import LOG_COLUMNS
 SHOP_EVENTS = "shop_events"
 LATE_EVENTS = "late_events"
 LOG_LINES = "log_lines"
+JOURNEY_EVENTS = "journey_events"
 
 
 def table_path(source_dir: str, name: str) -> str:
