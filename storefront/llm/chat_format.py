@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -64,12 +65,21 @@ def field_paths(kind: DataType) -> str:
     return ""
 
 
+def fingerprint(paths: str) -> int:
+    """The hash of field paths that `F.xxhash64` gives; any closing bracket will do, since the opening ones fix the structure."""
+    digest = xxhash.xxh64_intdigest(paths.translate(str.maketrans(">]}", "~~~")).encode(), 42)
+    return digest - (digest >> 63 << 64)
+
+
+# What to do with a record is found by the hash of its field paths alone.
+MAPPINGS = {fingerprint(layout.paths): layout for layout in LAYOUTS}
+
+
 def _json_paths(record: Column) -> Column:
     """The same notation for JSON text, record by record; NULL for broken JSON."""
     schema = F.schema_of_variant(F.try_parse_json(record))
     for pattern, by in ((r"OBJECT<", "{"), (r"ARRAY<", "["), (r": (?=[\[{])", ":"), (r": [A-Z]+(\([0-9,]+\))?", ""), (", ", ",")):
         schema = F.regexp_replace(schema, pattern, by)
-    # Closing brackets: any sort will do, since the opening ones fix the structure.
     return F.translate(schema, ">]}", "~~~")
 
 
@@ -86,7 +96,7 @@ def _common_role(role: Column) -> Column:
 def turns_of_struct(df: DataFrame, column: str) -> Column:
     """Canonical turns of a struct column, by the fingerprint of its field paths."""
     paths = field_paths(df.schema[column].dataType)
-    layout = next((x for x in LAYOUTS if x.paths == paths), None)
+    layout = MAPPINGS.get(fingerprint(paths))
     if layout is None:
         raise ValueError(f"unknown record layout {paths}")
     record = F.col(column)
@@ -106,15 +116,14 @@ def turns_of_json(record: Column) -> Column:
 
     Broken JSON and unknown layouts give NULL; a missing text is empty.
     """
-    fingerprint = F.xxhash64(_json_paths(record))
+    own = F.xxhash64(_json_paths(record))
     turns = F.lit(None).cast("array<struct<role:string,text:string>>")
-    for layout in LAYOUTS:
-        known = F.xxhash64(F.lit(layout.paths.translate(str.maketrans(">]}", "~~~"))))
+    for known, layout in MAPPINGS.items():
         if layout.turns:
             found = _messages_of_json(record, *layout.turns)
         else:
             found = F.array(*[_turn(F.lit(r), F.get_json_object(record, f"$.{f}")) for r, f in layout.fields])
-        turns = F.when(fingerprint == known, found).otherwise(turns)
+        turns = F.when(own == known, found).otherwise(turns)
     return turns
 
 
