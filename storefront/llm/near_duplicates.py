@@ -37,6 +37,9 @@ ROWS, MISS = 5, 1e-7
 # Buckets of up to so many texts are compared pair by pair.
 SMALL = 8
 
+# A pivot is compared in tasks of its own for each so many bucket places of its partners.
+PARTNERS = 10_000
+
 # Sizes that differ by less than this factor are one class.
 CLASS = 1.02
 
@@ -119,9 +122,18 @@ def full_sets(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with both sets and whether they are linked."""
+    """``pairs`` (a, b) with both sets and whether they are linked.
+
+    With a column ``parts``, equal for all pairs of a ``b``, these are dealt to as many
+    parts, and the set of ``b`` is sent to each.
+    """
     left, right = (sets.select(F.col("id").alias(c), F.col("items").alias(f"items_{c}")) for c in "ab")
-    both = pairs.join(left, "a").join(right, "b")
+    key = ["b"]
+    if "parts" in pairs.columns:
+        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+        right = right.join(pairs.select("b", "parts").distinct().select("b", each.alias("part")), "b")
+        pairs, key = pairs.withColumn("part", F.pmod(F.xxhash64("a"), "parts")), ["b", "part"]
+    both = pairs.join(left, "a").join(right, key)
     common = F.size(F.array_intersect("items_a", "items_b"))
     return both.withColumn("linked", 100 * common >= percent * (F.size("items_a") + F.size("items_b") - common))
 
@@ -200,14 +212,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     many = buckets.filter(F.col("size") > SMALL)
     weight = many.groupBy("id").agg(F.sum("size").alias("weight"))
     pivot = many.join(weight, "id").groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("minus"))).alias("top"))
-    stars = many.join(pivot, "bucket").select(F.col("id").alias("a"), (-F.col("top.minus")).alias("b")).filter("a <> b").distinct()
+    parts = F.ceil(F.col("top.weight") / PARTNERS).alias("parts")
+    stars = many.join(pivot, "bucket").select(F.col("id").alias("a"), (-F.col("top.minus")).alias("b"), parts).filter("a <> b").distinct()
 
     linked = _compared(pairs, sets, percent).filter("linked").select("a", "b")
-    central = stored(_compared(stars, sets, percent).select("a", "b", "linked"), "stars")
+    central = stored(_compared(stars, sets, percent).select("a", "b", "parts", "linked"), "stars")
     links = stored(linked.unionAll(central.filter("linked").select("a", "b")), "links")
     groups = components(links)
     if not central.filter("not linked").isEmpty():
-        more = _beyond_pivots(_compared(central.select("a", "b"), sets, percent), groups, percent)
+        more = _beyond_pivots(_compared(central.select("a", "b", "parts"), sets, percent), groups, percent)
         found = _compared(more, sets, percent).filter("linked").select("a", "b")
         groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(found))
 

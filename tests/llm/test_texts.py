@@ -38,7 +38,9 @@ def _words(seed, n):
 ODD = ["", None, " ", "a", "a b", "A  B", "x" * 100_000, "é ñ 日本　x \u0085 y", "<|endoftext|> b"]
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("partners", [near_duplicates.PARTNERS, 50])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, partners):
+    monkeypatch.setattr(near_duplicates, "PARTNERS", partners)  # with few, a pivot's partners are dealt to several tasks
     base, r = _words(1, 60), random.Random(2)
     near = [" ".join(w if r.random() > share else "new" + str(r.random()) for w in base) for share in [0.01, 0.03, 0.05, 0.1] * 10]
     texts = ODD + near + near[:3] + [" ".join(_words(i, 30)) for i in range(20)]
