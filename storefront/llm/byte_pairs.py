@@ -23,11 +23,13 @@ from functools import partial
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
+
+from storefront.llm.tokens import text_chunks
 
 # Characters of white space; not all of them are ASCII.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -39,7 +41,7 @@ WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
 LONG = 64
 
 # Words merged beforehand, texts that they are chosen from, and words that a task remembers besides.
-KNOWN, SAMPLE, MORE = 100_000, 20_000, 200_000
+KNOWN, SAMPLE, MORE = 100_000, 20_000, 100_000
 
 # Maps per literal; each holds a few entries.
 MAPS = 1 << 14
@@ -156,13 +158,19 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", in
     known = frequent(documents.sample(share, 7).select(F.col(text).alias("text")), ranks)
     shared = documents.sparkSession.sparkContext.broadcast((known, ranks))
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, split = _Words(*shared.value).__getitem__, regex.compile(WORDS).findall
         for batch in batches:
-            yield pd.Series([np.fromiter(chain.from_iterable(map(find, split(t or ""))), np.int32) for t in batch], dtype=object)
-
-    return documents.withColumn(into, ids(text))
+            for first, texts in text_chunks(batch.column(text), 1 << 20):
+                parts = [np.fromiter(chain.from_iterable(map(find, split(t))), np.int32) for t in texts.to_pylist()]
+                ends = np.cumsum([0, *map(len, parts)])
+                found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+                rest = batch.slice(first, len(texts)).select(kept)
+                yield pa.RecordBatch.from_arrays([*rest.columns, found], [*kept, into])
+
+    kept = [c for c in documents.columns if c != into]
+    schema = StructType([documents.schema[c] for c in kept]).add(into, ArrayType(IntegerType()))
+    return documents.mapInArrow(work, schema)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -92,37 +92,34 @@ def edit_keys(word: str, frequent: set[str]) -> tuple[list[int], list[int]]:
     for end in gram_ends(word, frequent):
         ended[end] = end
     left = [before[at] for at in accumulate(ended[: len(word) + 1], max)]
-    changed = [(a * 3 + b) % PRIME for a, b in zip(left, after[1:])]
-    return changed, [(a * 3 + b) % PRIME for a, b in zip(left, after)]
+    # What remains has one letter less, or all; words of other lengths must not meet.
+    changed = [(a * 3 + b * 5 + len(word) - 1) % PRIME for a, b in zip(left, after[1:])]
+    return changed, [(a * 3 + b * 5 + len(word)) % PRIME for a, b in zip(left, after)]
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs (word, near), in both directions, of distinct ``words`` (word) that differ by one inserted, deleted or replaced character."""
-    named = words.select(F.xxhash64("word").alias("id"), "word")
+    # The last bit of an id tells in a key whether a letter of the word has changed (1) or one is to be put in (0).
+    named = words.select(F.xxhash64("word").bitwiseAND(F.lit(-2)).alias("id"), "word")
     frequent = {row.gram for row in frequent_grams(words).collect()}  # few by `ONE_IN`
     shared = words.sparkSession.sparkContext.broadcast(frequent)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, keys, changes = [], [], [], []
+            ids, keys = [], []
             for word_id, word in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                changed, widened = edit_keys(word, shared.value)
-                keys += changed + widened
-                ids += [word_id] * (len(changed) + len(widened))
-                sizes += [len(word) - 1] * len(changed) + [len(word)] * len(widened)
-                changes += [True] * len(changed) + [False] * len(widened)
-            columns = [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(changes, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "size", "changed"])
-
-    # ``size`` is that of the shorter word of a pair, or of what two words of one size share.
-    keys = named.mapInArrow(work, "id long, key long, size int, changed boolean")
+                changed, widened = map(set, edit_keys(word, shared.value))
+                keys += [*changed, *widened]
+                ids += [word_id + 1] * len(changed) + [word_id] * len(widened)
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.int64())], ["key", "id"])
+
+    # Nearly all keys are those of one word: rows are dealt out as they are, not aggregated first.
+    keys = named.mapInArrow(work, "key long, id long").repartition("key")
     # The words of a key differ only where a few characters stand.
-    changed, widened = (F.collect_set(F.when(F.col("changed") == side, F.col("id"))) for side in (True, False))
-    groups = keys.groupBy("key", "size").agg(changed.alias("changed"), widened.alias("widened"))
-    groups = groups.filter(F.size("changed") + F.least(F.size("widened"), F.size("changed")) > 1)
-    one = groups.select(F.explode("changed").alias("id"), "changed", "widened")
-    near = F.concat(F.filter("changed", lambda other: other > F.col("id")), F.col("widened"))
-    met = one.select("id", F.explode(near).alias("near_id")).distinct()
+    groups = keys.groupBy("key").agg(F.collect_list("id").alias("ids")).filter(F.size("ids") > 1)
+    one = groups.select(F.explode(F.filter("ids", lambda i: i.bitwiseAND(1) == 1)).alias("one"), "ids")
+    others = F.filter("ids", lambda i: (i.bitwiseAND(1) == 0) | (i > F.col("one")))
+    met = one.select("one", F.explode(others).alias("other")).select(*[F.col(c).bitwiseAND(F.lit(-2)).alias(n) for c, n in (("one", "id"), ("other", "near_id"))]).distinct()
     pairs = met.join(named, "id").join(named.select(F.col("id").alias("near_id"), F.col("word").alias("near")), "near_id")
     pairs = stored(pairs.filter(F.levenshtein("word", "near", 1) == 1).select("word", "near"), "near-words")
     return pairs.unionAll(pairs.select(F.col("near").alias("word"), F.col("word").alias("near")))
