@@ -40,8 +40,8 @@ WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
 # The fold looks at all neighbours in every step: longer words are left to the queue.
 LONG = 64
 
-# Words merged beforehand, texts that they are chosen from, and words that a task remembers besides.
-KNOWN, SAMPLE, MORE = 100_000, 20_000, 100_000
+# Words merged beforehand, texts that they are chosen from, and words that a worker remembers besides.
+KNOWN, SAMPLE, MORE = 100_000, 20_000, 300_000
 
 # Maps per literal; each holds a few entries.
 MAPS = 1 << 14
@@ -156,10 +156,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", in
     """
     share = min(1.0, SAMPLE / max(documents.count(), 1))
     known = frequent(documents.sample(share, 7).select(F.col(text).alias("text")), ranks)
-    shared = documents.sparkSession.sparkContext.broadcast((known, ranks))
+    shared = documents.sparkSession.sparkContext.broadcast(_Words(known, ranks))  # a worker's tasks share what they add
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, split = _Words(*shared.value).__getitem__, regex.compile(WORDS).findall
+        find, split = shared.value.__getitem__, regex.compile(WORDS).findall
         for batch in batches:
             for first, texts in text_chunks(batch.column(text), 1 << 20):
                 parts = [np.fromiter(chain.from_iterable(map(find, split(t))), np.int32) for t in texts.to_pylist()]

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from storefront.llm.common import stored
 
 # Characters of grams.
-SHORT, LONGEST = 3, 6
+SHORT, LONGEST = 3, 4
 
 # A gram is frequent if more than one word in so many holds it, but `FEW` at least.  Words hold
-# only some tens of grams, so that the dictionary stays within some hundred thousands.
-ONE_IN, FEW = 20_000, 20
+# only some tens of grams, so that the dictionary stays within some ten thousands.
+ONE_IN, FEW = 1000, 20
 
 # Stands before and behind words.
 MARK = "\n"
