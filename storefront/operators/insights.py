@@ -145,6 +145,19 @@ def daily_change(series: DataFrame) -> DataFrame:
     return with_prev.select("metric", "date", "value", "prev_value", change.alias("change"))
 
 
+def weekday_deviation(series: DataFrame, weeks: int = 4) -> DataFrame:
+    """How far each value of a daily ``series`` (metric, date, value) lies from its usual level on that weekday.
+
+    ``expected`` is the mean value of the same weekday in the ``weeks`` before;
+    days without a row and NULL values are skipped, and it is NULL if none is
+    left.  ``deviation`` is relative to it, and NULL if it is 0.
+    """
+    week = Window.partitionBy("metric", F.weekday("date")).orderBy(F.unix_date("date")).rangeBetween(-7 * weeks, -7)
+    usual = series.select("metric", "date", "value", F.avg(F.col("value").cast("double")).over(week).alias("expected"))
+    off = F.try_divide(F.col("value").cast("double") - F.col("expected"), F.col("expected"))
+    return usual.withColumn("deviation", off)
+
+
 def activity_rate(user_day_counts: DataFrame) -> DataFrame:
     """Evidence of automated activity per user, with no threshold applied.
 

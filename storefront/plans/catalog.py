@@ -88,6 +88,11 @@ QUERIES: dict[str, Query] = {
     "category_level_purchases_monthly": jobs.category_level_purchases_monthly,
     "user_retention_monthly": jobs.user_retention_monthly,
     "price_drift_monthly": jobs.price_drift_monthly,
+    "weekday_deviation_daily": jobs.weekday_deviation_daily,
+    "live_session_results": jobs.live_session_results,
+    "monthly_log_store": jobs.monthly_log_store,
+    "product_buyers_by_range": jobs.product_buyers_by_range,
+    "reports_without_suspects": jobs.reports_without_suspects,
     "notebook_findings": jobs.notebook_findings,
     # histograms
     "count_histogram_edges": jobs.count_histogram_edges,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.events import count_aggregates, purchase_price, type_flags
 from storefront.functions.time import day_key, month_key, month_start, parse_event_time
-from storefront.operators import deliveries, histograms, insights, journeys, metrics, rankings, recommendations
+from storefront.operators import buyers, deliveries, histograms, insights, journeys, metrics, rankings, recommendations
 from storefront.schema import COUNT_METRICS
 from storefront.session import checkpoint_root, use_utc, work_path
 from storefront.sources import reports
@@ -460,6 +460,11 @@ def daily_change(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.daily_change(_day_series(_log(spark, source_dir)))
 
 
+def weekday_deviation_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each daily metric lies from its usual level on that weekday: surges and drops beyond the weekly rhythm."""
+    return insights.weekday_deviation(_day_series(_log(spark, source_dir)))
+
+
 def event_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each event type's share of the four types' combined count."""
     return insights.event_mix(metrics.event_counts(_log(spark, source_dir), "all"))
@@ -670,6 +675,11 @@ def streaming_purchase_counts_monthly(spark: SparkSession, source_dir: str) -> D
     return _streamed(spark, source_dir, "PURCHASE_COUNTS_MONTHLY")
 
 
+def live_session_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duration, events and spending of every session, maintained by a stream that late rows correct."""
+    return _streamed(spark, source_dir, "SESSION_RESULTS")
+
+
 # ------------------------------------------------------------------ findings
 
 
@@ -721,6 +731,35 @@ def late_delivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.merge(raw_log(spark, source_dir, SHOP_EVENTS), raw_log(spark, source_dir, LATE_EVENTS))
 
 
+def monthly_log_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log stored by month, then the late delivery merged in: each month's rows, and how many of them were added."""
+    from storefront.sources.log_store import MonthlyLog
+
+    use_utc(spark)
+    store = MonthlyLog(work_path(spark, "monthly-log"))
+    store.merge(spark, raw_log(spark, source_dir, SHOP_EVENTS))
+    former = store.months(spark).select(F.col("month").alias("m"), F.col("rows").alias("former")).checkpoint()
+    store.merge(spark, raw_log(spark, source_dir, LATE_EVENTS))
+    months = store.months(spark).join(former, F.col("month").eqNullSafe(F.col("m")), "left")
+    added = F.col("rows") - F.coalesce("former", F.lit(0))
+    return months.select("month", "rows", added.alias("added"), "users", "first_t", "last_t")
+
+
+def product_buyers_by_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many different users bought each product between any two months, from stored daily sketches."""
+    path = work_path(spark, "daily-buyers")
+    buyers.store_daily_buyers(_log(spark, source_dir), path)
+    found = buyers.buyers_in_ranges(spark, path, buyers.month_ranges(spark, path))
+    return found.select("from_month", "to_month", "product_id", "buyers")
+
+
+def reports_without_suspects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All reports rebuilt without suspected bots, and how many rows of each that changes."""
+    from storefront.plans.runner import store_reports_without_suspects
+
+    return store_reports_without_suspects(spark, _log(spark, source_dir), work_path(spark, "without-suspects"))
+
+
 def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products left in users' carts at the end of the log, for reminders."""
     use_utc(spark)

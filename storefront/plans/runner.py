@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.operators import metrics
+from storefront.plans.rollups import add_delivery, stored_rollups
 from storefront.plans.suites import (
     event_report_names,
     event_suite,
@@ -162,7 +163,9 @@ def run_store_reports(
     only: Sequence[str] | None = None,
     parallelism: int = 8,
     totals: bool = False,
-    changes: bool = False,
+    former_root: str | None = None,
+    rollup_root: str | None = None,
+    delivery: str = "first",
 ) -> DataFrame:
     """Build and write every event and purchase report of ``log``.
 
@@ -171,8 +174,11 @@ def run_store_reports(
     run small size checks while they are built, then read them from the
     cache.  ``only`` restricts the run to some report names.  Returns
     ``(report, rows)`` per report, in catalogue order, counted from the
-    stored reports; with ``changes`` (for ``overwrite``), also how many rows
-    were ``added`` to and ``removed`` from each.
+    stored reports; with ``former_root``, the folder of earlier reports, also
+    how many rows each has ``added`` and ``removed`` compared with them.
+
+    With ``rollup_root``, ``log`` holds one ``delivery`` only: its rollups are
+    stored in that folder, and the reports cover all deliveries stored there.
     """
     use_utc(spark)
     wanted = [n for n in event_report_names() + purchase_report_names() if only is None or n in only]
@@ -183,12 +189,14 @@ def run_store_reports(
     try:
         reports: dict[str, DataFrame] = {}
         level = StorageLevel.MEMORY_AND_DISK
-        user_day = report_rollup(log if need_events else metrics.purchases(log)).persist(level)
-        rollups = [user_day]
-        popularity = None
+        if rollup_root:
+            add_delivery(spark, log, rollup_root, delivery)
+            user_day, popularity = stored_rollups(spark, rollup_root)
+        else:
+            user_day, popularity = report_rollup(log if need_events else metrics.purchases(log)), popularity_rollup(log)
+        rollups = [user_day.persist(level)]
         if need_buys:
-            popularity = popularity_rollup(log).persist(level)
-            rollups.append(popularity)
+            rollups.append(popularity.persist(level))
         cached += rollups
         with ThreadPoolExecutor(max_workers=2) as pool:
             list(pool.map(lambda df: df.count(), rollups))
@@ -196,7 +204,8 @@ def run_store_reports(
         def build(kind: str):
             if kind == "events":
                 return event_suite(log, user_day)
-            return purchase_suite(log, user_day, popularity, None if need_events else metrics.null_counts(log))
+            audit = None if need_events or rollup_root else metrics.null_counts(log)
+            return purchase_suite(log, user_day, popularity, audit)
 
         kinds = (["events"] if need_events else []) + (["purchases"] if need_buys else [])
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -208,16 +217,16 @@ def run_store_reports(
         with ThreadPoolExecutor(max_workers=max(1, len(fill))) as pool:
             list(pool.map(lambda df: df.count(), fill))
         schemas = {n: reports[n].schema for n in wanted}
-        if changes:
+        if former_root:
             checkpoint_root(spark)
-            former = stored_rows(spark, schemas, output_root).checkpoint(eager=True)
+            former = stored_rows(spark, schemas, former_root).checkpoint(eager=True)
         counts = write_reports(
             spark, {n: reports[n] for n in wanted}, output_root, mode, parallelism, totals
         )
     finally:
         for df in cached:
             df.unpersist()
-    return changed_rows(former, stored_rows(spark, schemas, output_root), wanted) if changes else counts
+    return changed_rows(former, stored_rows(spark, schemas, output_root), wanted) if former_root else counts
 
 
 def stored_rows(spark: SparkSession, schemas: dict, output_root: str) -> DataFrame:
@@ -240,12 +249,39 @@ def changed_rows(former: DataFrame, current: DataFrame, names: Sequence[str]) ->
     return all_.join(found, "report", "left").na.fill(0)
 
 
-def refresh_store_reports(spark: SparkSession, log: DataFrame, output_root: str) -> DataFrame:
-    """Replace stored reports by those of a grown ``log``: ``(report, rows, added, removed)``.
+def refresh_store_reports(
+    spark: SparkSession, log: DataFrame, output_root: str, rollup_root: str | None = None, delivery: str = "late"
+) -> DataFrame:
+    """Replace stored reports by those of a grown log: ``(report, rows, added, removed)``.
 
+    ``log`` is the whole log; or, if the reports were written with a
+    ``rollup_root``, only the new ``delivery``, and nothing else is read.
     Fails before it changes anything if a report is missing.
     """
-    return run_store_reports(spark, log, output_root, mode="overwrite", changes=True)
+    return run_store_reports(
+        spark, log, output_root, mode="overwrite", former_root=output_root, rollup_root=rollup_root, delivery=delivery
+    )
+
+
+def store_reports_without_suspects(
+    spark: SparkSession, log: DataFrame, output_root: str, share: float = 0.05
+) -> DataFrame:
+    """Write all reports twice, over the whole log and without suspected bots, and compare them.
+
+    Suspects are the users who hold at least ``share`` of all rows; rows without a
+    user stay.  The folder ``all`` holds the reports of the whole log, ``clean`` those
+    without suspects, and ``suspects`` the suspects with their number of ``rows``.
+    Returns ``(report, rows, added, removed)`` of the clean reports.
+    """
+    use_utc(spark)
+    root = output_root.rstrip("/")
+    per_user = log.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    part = F.col("rows") / max(log.count(), 1)
+    per_user.where(F.col("user_id").isNotNull() & (part >= share)).write.parquet(f"{root}/suspects")
+    # At most 1 / share users.
+    suspects = F.broadcast(spark.read.schema(per_user.schema).parquet(f"{root}/suspects").select("user_id"))
+    run_store_reports(spark, log, f"{root}/all")
+    return run_store_reports(spark, log.join(suspects, "user_id", "left_anti"), f"{root}/clean", former_root=f"{root}/all")
 
 
 def run_suite(

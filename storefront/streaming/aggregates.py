@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storefront.functions.events import count_aggregates
+from storefront.functions.events import count_aggregates, purchase_price
 from storefront.operators import metrics
 from storefront.schema import COUNT_METRICS, RAW_LOG_SCHEMA
 from storefront.session import path_exists
@@ -85,6 +85,23 @@ PURCHASE_COUNTS_MONTHLY = Rollup(
     ["dimension", "value", "month", "purchase_count"],
 )
 
+# A session's row is right after every batch, without knowing whether the session has ended: a
+# row that comes late, however much, only adds a partial result that is merged in.
+SESSION_RESULTS = Rollup(
+    "session_results",
+    ["user_session"],
+    lambda log: log.where("user_session is not null and event_ts is not null")
+    .groupBy("user_session")
+    .agg(
+        F.min("event_ts").alias("started_at"),
+        F.max("event_ts").alias("ended_at"),
+        *count_aggregates(),
+        F.sum(purchase_price()).cast("decimal(28,2)").alias("spending"),
+    ),
+    lambda: [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *_sum_counts(), *_sum_money("spending")()],
+    ["user_session", "started_at", "ended_at", *COUNT_METRICS, "spending"],
+)
+
 
 # Files are read however old they are: the source skips older ones than this.
 ANY_AGE = "36500d"

@@ -11,7 +11,7 @@ import pytest
 from storefront.operators import insights
 from storefront.plans import jobs
 from storefront.plans.findings import stored_findings
-from storefront.plans.runner import refresh_store_reports, run_store_reports
+from storefront.plans.runner import refresh_store_reports, run_store_reports, store_reports_without_suspects
 from storefront.schema import RAW_LOG_SCHEMA
 from storefront.sources.tables import event_log
 
@@ -135,6 +135,43 @@ def test_refreshed_reports_tell_their_changes(spark):
     assert {n: v[0] for n, v in got.items()} == dict(map(tuple, run_store_reports(spark, grown, fresh).collect()))
 
 
+def test_refresh_reads_only_the_new_delivery(spark):
+    root = tempfile.mkdtemp(prefix="rollups-")
+    late = [ROWS[0], (2, "purchase", 3, None, None, None), (99, "view", None, " y", 1.0, 8)]
+    run_store_reports(spark, _log(spark, ROWS), f"{root}/out", rollup_root=f"{root}/sums")
+    got = refresh_store_reports(spark, _log(spark, late), f"{root}/out", f"{root}/sums").collect()
+    assert any(r.added for r in got)
+    whole = run_store_reports(spark, _log(spark, [*ROWS, *late]), f"{root}/whole", former_root=f"{root}/out")
+    assert {r.report: (r.rows, 0, 0) for r in got} == {r.report: (r.rows, r.added, r.removed) for r in whole.collect()}
+    # The same delivery, sent again, counts once.
+    again = refresh_store_reports(spark, _log(spark, late), f"{root}/out", f"{root}/sums").collect()
+    assert all((r.added, r.removed) == (0, 0) for r in again)
+
+
+def test_reports_without_suspects(spark):
+    root = tempfile.mkdtemp(prefix="suspects-")
+    rows = [(1, "view", 1, "x", 1.0, user) for user in (7, 7, 8, 9, None, None, None)]
+    got = {r.report: (r.rows, r.added, r.removed) for r in store_reports_without_suspects(spark, _log(spark, rows), root, 2 / 7).collect()}
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/suspects").collect()] == [(7, 2)]
+    assert got["eventsAgg"] == (1, 1, 1)
+    assert got["topUserViewResult"] == (3, 0, 1)
+    assert got["topUserViewPerDayResult"] == (1, 0, 0)
+    assert got["turnoverAggByDay"] == (0, 0, 0)
+
+
+def test_deviation_from_the_weekday(spark):
+    start = dt.date(2020, 1, 1)
+    values = {0: 10, 1: 99, 7: None, 14: 20, 21: 0, 35: 30, 70: 5, 77: 0, 105: 1}
+    rows = [("m", start + dt.timedelta(day), value) for day, value in values.items()]
+    found = insights.weekday_deviation(spark.createDataFrame(rows, "metric string, date date, value long")).collect()
+    got = {(r.date - start).days: (r.expected, r.deviation) for r in found}
+    # Day 7 has no value; day 35 sees days 7, 14 and 21; day 105 sees day 77 only.
+    assert got == {
+        0: (None, None), 1: (None, None), 7: (10, None), 14: (10, 1), 21: (15, -1),
+        35: (10, 2), 70: (None, None), 77: (5, -1), 105: (0, None),
+    }
+
+
 def test_turnover_ranks_within_a_month(spark):
     prices = {"a": 1250.0, "b": 1249.0, "c": 99.0, "d": 99.0, "e": 7.0, "f": 0.5, "g": -3.0, "h": None}
     log = _log(spark, [(1, "purchase", 1, brand, price, 1) for brand, price in prices.items()])

@@ -56,6 +56,7 @@ def _stream(spark, folder):
         aggregates.TURNOVER_DAILY,
         aggregates.USER_SPENDING_DAILY,
         aggregates.PURCHASE_COUNTS_MONTHLY,
+        aggregates.SESSION_RESULTS,
     ],
     ids=lambda r: r.name,
 )
