@@ -8,6 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,11 @@ BASKET = 256
 # How much an event says about a user's liking for a product.
 WEIGHTS = {"view": 1.0, "cart": 4.0, "purchase": 8.0}
 
-# Factors per user and product, rounds of fitting, and products scored at a time (their factors go to every task).
-RANK, ROUNDS, PRODUCTS = 24, 8, 20_000
+# Factors per user and product, rounds of fitting, and products searched at a time (their factors go to every task).
+RANK, ROUNDS, PRODUCTS = 24, 8, 100_000
+
+# Scores are rounded, so bounds on them leave some room.
+ROUNDING = 1.0001
 
 
 def _purchases(log: DataFrame) -> DataFrame:
@@ -60,13 +64,81 @@ def _weight() -> Column:
     return reduce(lambda rest, kind: F.when(F.col("event_type") == kind, WEIGHTS[kind]).otherwise(rest), WEIGHTS, F.lit(0.0))
 
 
-def recommend(log: DataFrame, k: int = 10) -> DataFrame:
+def _shared(products: DataFrame) -> tuple[np.ndarray, ...]:
+    """Products with their factors, the longest factors first, in the form that tasks search."""
+    rows = products.select("id", "features").toArrow()
+    ids = rows.column("id").to_numpy().astype(np.int64)
+    factors = rows.column("features").combine_chunks().flatten().to_numpy().astype(np.float32).reshape(len(ids), RANK)
+    lengths = np.linalg.norm(factors.astype(np.float64), axis=1)
+    order = np.lexsort((ids, -lengths))
+    return ids[order], factors[order], lengths[order], np.argsort(ids[order])
+
+
+def _best_products(batch: pa.RecordBatch, shared: tuple[np.ndarray, ...], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best products of each user in a batch of ``user_id, features, bought, least``, and their scores.
+
+    A score is at most the product of both factors' lengths.  Products come with the
+    longest factors first, so a user is done once no later one can beat the ``k`` found
+    or the score ``least``.  Missing ones have the score minus infinity.
+    """
+    ids, factors, lengths, by_id = shared
+    users = batch.column(1).flatten().to_numpy().astype(np.float32).reshape(len(batch), RANK)
+    reach = np.linalg.norm(users.astype(np.float64), axis=1) * ROUNDING
+    least = batch.column(3).to_numpy()
+    # Where the products already bought stand among all products.
+    owner, own = pc.list_parent_indices(batch.column(2)).to_numpy(), batch.column(2).flatten().to_numpy()
+    at = by_id[np.minimum(np.searchsorted(ids, own, sorter=by_id), len(ids) - 1)]
+    owner, at = owner[ids[at] == own], at[ids[at] == own]
+    best, scores = np.zeros((len(batch), k), np.int64), np.full((len(batch), k), -np.inf, np.float32)
+    start, step = 0, 256
+    while start < len(ids):
+        going = np.flatnonzero(reach * lengths[start] > np.maximum(scores[:, -1], least))
+        if not len(going):
+            break
+        end = min(start + step, len(ids))
+        liking = users[going] @ factors[start:end].T
+        row = np.full(len(batch), -1)
+        row[going] = np.arange(len(going))
+        taken = (at >= start) & (at < end) & (row[owner] >= 0)
+        liking[row[owner[taken]], at[taken] - start] = -np.inf
+        liking = np.hstack([scores[going], liking])
+        found = np.hstack([best[going], np.broadcast_to(ids[start:end], (len(going), end - start))])
+        top = np.argsort(-liking, axis=1, kind="stable")[:, :k]
+        scores[going], best[going] = np.take_along_axis(liking, top, 1), np.take_along_axis(found, top, 1)
+        start, step = end, min(2 * step, 8192)
+    return best, scores
+
+
+def _search(users: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """Per user, the best of ``products`` as ``found``, best first, and the ``k``-th score as ``least``."""
+    shared = users.sparkSession.sparkContext.broadcast(_shared(products))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), 512):
+                batch = whole.slice(start, 512)
+                best, scores = _best_products(batch, shared.value, k)
+                real = scores > -np.inf
+                ends = pa.array(np.concatenate([[0], np.cumsum(real.sum(axis=1))]), pa.int32())
+                pairs = pa.StructArray.from_arrays([pa.array(best[real]), pa.array(scores[real].astype(float))], ["product_id", "score"])
+                least = np.maximum(scores[:, -1], batch.column(3).to_numpy())
+                columns = [batch.column(0), batch.column(1), batch.column(2), pa.array(least), pa.ListArray.from_arrays(ends, pairs)]
+                yield pa.RecordBatch.from_arrays(columns, ["user_id", "features", "bought", "least", "found"])
+
+    schema = "user_id long, features array<float>, bought array<long>, least double, found array<struct<product_id: long, score: double>>"
+    return users.select("user_id", "features", "bought", "least").mapInArrow(search, schema)
+
+
+def recommend(log: DataFrame, k: int = 10, block: int = PRODUCTS) -> DataFrame:
     """For each user, the ``k`` products never bought that a factor model of all users' behaviour ranks highest.
 
     Columns: ``user_id, position, product_id, score``.  Views, carts and purchases
     count with `WEIGHTS`, repeated ones less and less.  User and product ids must fit
-    32 bits.  Users and products are fitted by alternating least squares; products are
-    then scored `PRODUCTS` at a time, and only each user's best ones leave a task.
+    32 bits.  Users and products are fitted by alternating least squares.
+
+    The lists are those that scoring every product for every user would give, but most
+    products are ruled out unscored: the ``block`` products with the longest factors are
+    searched first, and the others only for users whom one of them may still suit better.
     """
     spark = log.sparkSession
     checkpoint_root(spark)
@@ -76,35 +148,37 @@ def recommend(log: DataFrame, k: int = 10) -> DataFrame:
         F.log1p(F.sum(_weight())).cast("float").alias("weight"), F.max(F.col("event_type") == "purchase").alias("bought")
     ).write.parquet(path)
     liked = spark.read.parquet(path)
-    schema = "user_id long, product_id long, score double"
     if liked.isEmpty():
-        return spark.createDataFrame([], schema).select("user_id", F.lit(0).alias("position"), "product_id", "score")
+        return spark.createDataFrame([], "user_id long, position int, product_id long, score double")
     model = ALS(rank=RANK, maxIter=ROUNDS, implicitPrefs=True, alpha=4.0, regParam=0.05, seed=11, userCol="user_id", itemCol="product_id", ratingCol="weight").fit(liked)
-    bought = liked.groupBy("user_id").agg(F.collect_list(F.when(F.col("bought"), F.col("product_id"))).alias("bought"))
-    users = bought.join(model.userFactors.withColumnRenamed("id", "user_id"), "user_id").select("user_id", "features", "bought")
-    blocks = math.ceil(model.itemFactors.count() / PRODUCTS)
-
-    def best_of(block: int) -> DataFrame:
-        rows = model.itemFactors.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").toArrow()
-        products = rows.column("id").to_numpy().astype(np.int64)
-        shared = spark.sparkContext.broadcast((products, np.array(rows.column("features").to_pylist(), np.float32).reshape(len(products), -1)))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            products, factors = shared.value
-            for whole in batches:
-                for start in range(0, len(whole), 512):
-                    batch = whole.slice(start, 512)
-                    liking = np.array(batch.column(1).to_pylist(), np.float32) @ factors.T
-                    for row, own in zip(liking, batch.column(2)):
-                        row[np.isin(products, own.values.to_numpy(), assume_unique=True)] = -np.inf
-                    top = np.argsort(-liking, axis=1, kind="stable")[:, :k]
-                    found = np.take_along_axis(liking, top, 1)
-                    user, at = np.nonzero(found > -np.inf)
-                    columns = [batch.column(0).to_numpy()[user], products[top[user, at]], found[user, at].astype(float)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["user_id", "product_id", "score"])
-
-        return users.select(F.col("user_id").cast("long"), "features", F.col("bought").cast("array<long>")).mapInArrow(score, schema)
-
+    bought = liked.groupBy("user_id").agg(F.collect_list(F.when(F.col("bought"), F.col("product_id").cast("long"))).alias("bought"))
+    users = bought.join(model.userFactors.withColumnRenamed("id", "user_id"), "user_id")
+    users = users.select(F.col("user_id").cast("long"), "features", "bought", F.lit(float("-inf")).alias("least"))
+    products = model.itemFactors.withColumn("length", _length())
+    first = products.orderBy(F.desc("length"), "id").limit(block)
+    found = _search(users, first, k)
+    rest = math.ceil((products.count() - block) / block)
+    if rest <= 0:
+        return _positions(found)
+    last = first.orderBy("length", F.desc("id")).first()
+    others = products.where((F.col("length") < last.length) | ((F.col("length") == last.length) & (F.col("id") > last.id)))
+    path = work_path(spark, "recommended")
+    unsure = _length() * last.length * ROUNDING > F.col("least")
+    found.withColumn("unsure", unsure).write.partitionBy("unsure").parquet(path)
+    found = spark.read.schema(found.schema.add("unsure", "boolean")).parquet(path)
+    open_users = found.where("unsure")
+    blocks = [others.where(F.pmod(F.xxhash64("id"), F.lit(rest)) == n) for n in range(rest)]
+    more = reduce(DataFrame.unionAll, [_search(open_users, products, k) for products in blocks], open_users.drop("unsure"))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    found = reduce(DataFrame.unionAll, map(best_of, range(blocks)))
-    return found.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select("user_id", "position", "product_id", "score")
+    merged = more.select("user_id", F.inline("found")).withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return _positions(found.where("NOT unsure")).unionByName(merged)
+
+
+def _length() -> Column:
+    """Euclidean length of the factors in ``features``."""
+    return F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
+def _positions(found: DataFrame) -> DataFrame:
+    rows = found.select("user_id", F.posexplode("found").alias("position", "product"))
+    return rows.select("user_id", (F.col("position") + 1).alias("position"), "product.product_id", "product.score")

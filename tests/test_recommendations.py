@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +73,31 @@ def test_recommendations_leave_out_what_was_bought(spark):
     assert recommendations.recommend(_log(spark, rows).limit(0)).count() == 0
 
 
+def test_recommendations_do_not_depend_on_blocks(spark):
+    r = random.Random(4)
+    rows = [("", r.choice(["view", "cart", "purchase"]), int(30 * r.random() ** 2), None, 1.0, r.randrange(40)) for _ in range(500)]
+    log = _log(spark, rows)
+    whole, dealt = ({(row.user_id, row.position): (row.product_id, round(row.score, 5)) for row in recommendations.recommend(log, block=n).collect()} for n in (1000, 12))
+    assert whole == dealt and len(whole) > 300
+
+
+def test_products_that_cannot_reach_a_list_are_not_scored():
+    r = np.random.default_rng(6)
+    ids, factors = np.arange(5000), r.normal(size=(5000, recommendations.RANK)).astype(np.float32)
+    factors[300:] *= 1e-4
+    lengths = np.linalg.norm(factors, axis=1)
+    order = np.argsort(-lengths)
+    factors, lengths = factors[order], lengths[order]
+    users = r.normal(size=(20, recommendations.RANK)).astype(np.float32)
+    liking = users @ factors.T
+    bought = [[int(n) for n in np.argsort(-row)[:3]] for row in liking]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(20)), pa.array(list(users)), pa.array(bought, pa.list_(pa.int64())), pa.array([-np.inf] * 20)], ["user_id", "features", "bought", "least"])
+    factors[1000:] = np.nan  # Scoring one of these would spoil the list.
+    best, scores = recommendations._best_products(batch, (ids, factors, lengths, ids), 10)
+    assert (best == np.argsort(-liking, axis=1)[:, 3:13]).all()
+    assert np.allclose(scores, -np.sort(-liking, axis=1)[:, 3:13], atol=1e-5)
+
+
 def _second(n):
     return (datetime(2020, 1, 1, 23, 58) + timedelta(seconds=n)).strftime("%Y-%m-%d %H:%M:%S UTC")
 
