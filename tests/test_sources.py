@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from storefront.sources import reports
+from storefront.sources import lines, reports
 from storefront.sources.csv_log import header_report, parse_lines
 from storefront.sources.lines import read_lines
 
@@ -145,3 +145,12 @@ def test_headers_from_split_table_match_line_one(spark, delivery):
     rows_b, bad_b = parse_lines(lines)
     assert sorted(map(tuple, rows_a.collect()), key=repr) == sorted(map(tuple, rows_b.collect()), key=repr)
     assert bad_a.count() == bad_b.count() == 2
+
+
+def test_lines_read_by_one_task_are_parsed_by_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_FILE", 10)
+    with gzip.open(tmp_path / "a.csv.gz", "wt") as file:
+        file.write("\n".join(f"line {n}" for n in range(1, 36)))
+    scanned = lines.scan_lines(spark, str(tmp_path))
+    assert len(scanned.inputFiles()) == 4
+    assert sorted(lines.number_lines(scanned, str(tmp_path)).collect()) == [("a.csv.gz", n, f"line {n}") for n in range(1, 36)]
