@@ -6,17 +6,26 @@ a row with many copies is one row with a count, and copies are never paired.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.time import day_key, parse_event_time
 from storefront.schema import LOG_COLUMNS
 
+# Rows that one task groups at most, on average: it holds all their different texts in memory.
+ROWS_PER_TASK = 1_000_000
+
 
 def copy_counts(first: DataFrame, late: DataFrame) -> DataFrame:
     """Every distinct raw log row with its copies in each delivery, ``first_n`` and ``late_n``."""
     columns = list(LOG_COLUMNS)
     tagged = first.select(*columns, F.lit(False).alias("__late")).unionAll(late.select(*columns, F.lit(True).alias("__late")))
+    tasks = math.ceil(tagged.count() / ROWS_PER_TASK)
+    if tasks > int(first.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        # Without the price: Spark groups by a normalized one and would deal the rows out again.
+        tagged = tagged.repartition(tasks, *[c for c in columns if c != "price"])
     return tagged.groupBy(*columns).agg(F.count_if(~F.col("__late")).alias("first_n"), F.count_if("__late").alias("late_n"))
 
 

@@ -140,3 +140,13 @@ def test_parsed_rows_of_delivered_files_feed_the_reports(spark, small_dir):
     assert len(got) == 37
     assert got["eventsAgg"] == (1, rows.where("event_type IS NOT NULL").count())
     assert got["turnoverAgg"][1] == rows.where("event_type = 'purchase'").agg(F.sum("price")).first()[0]
+
+
+def test_large_deliveries_are_merged_by_more_tasks(spark, monkeypatch):
+    rows = [(f"t{n % 30}", "view", n % 3, None, None, "b", (0.0, -0.0, None)[n % 3], 7, None) for n in range(60)]
+    first, late = spark.createDataFrame(rows, RAW_LOG_SCHEMA), spark.createDataFrame(rows[:30] * 3, RAW_LOG_SCHEMA)
+    want = sorted(map(str, deliveries.merge(first, late).collect()))
+    monkeypatch.setattr(deliveries, "ROWS_PER_TASK", 5)
+    merged = deliveries.merge(first, late)
+    assert merged.rdd.getNumPartitions() == 30
+    assert sorted(map(str, merged.collect())) == want and len(want) == 90
